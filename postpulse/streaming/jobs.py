@@ -16,6 +16,7 @@ analytics run on the static frames ``foreachBatch`` hands over.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,9 @@ PREVIEW_ROWS = 10
 PREVIEW_TABLE = "tweet_source_preview"
 QUARANTINE_TABLE = "quarantine"
 
+# Result tables written at the same time by one micro-batch.
+MAX_CONCURRENT_WRITES = 4
+
 Analytic = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 # Columns of a decoded record that the analytics read.
@@ -123,17 +127,29 @@ class WindowedStreamJob:
                 .join(touched, [HOUR_KEY, WINDOW_KEY], "left_semi")
                 .persist(StorageLevel.MEMORY_AND_DISK))
         try:
+            rows.count()
             posts = ops.attribute_posts(rows.where(~F.col("corrupt")))
-            for table, analytic in self.tables.items():
-                result = analytic(posts, self.stop_words, BATCH)
+
+            def write(table: str) -> None:
+                result = self.tables[table](posts, self.stop_words, BATCH)
                 result = result.withColumn(WINDOW_KEY, F.unix_seconds(F.col("batch_start")))
                 self.sink.write_rows(table, result, epoch)
                 if self.print_preview and table == PREVIEW_TABLE:
                     self._print(spark, self.sink.table_path(table), epoch)
-            if self.quarantine:
+
+            def write_quarantine() -> None:
                 corrupt = rows.where(F.col("corrupt")).select(
                     "record_id", "arrived_at", "value", "batch_start", WINDOW_KEY).distinct()
                 self.sink.write_rows(QUARANTINE_TABLE, corrupt, epoch)
+
+            # The tables are independent jobs over the cached rows; submitting
+            # them together lets the scheduler run their small stages side by side.
+            tasks = [lambda t=t: write(t) for t in self.tables]
+            if self.quarantine:
+                tasks.append(write_quarantine)
+            with ThreadPoolExecutor(max_workers=min(len(tasks), MAX_CONCURRENT_WRITES)) as pool:
+                for done in [pool.submit(task) for task in tasks]:
+                    done.result()
             self.sink.commit_windows(touched, epoch)
         finally:
             rows.unpersist()
