@@ -40,7 +40,7 @@ PREVIEW_TABLE = "tweet_source_preview"
 QUARANTINE_TABLE = "quarantine"
 
 # Result tables written at the same time by one micro-batch.
-MAX_CONCURRENT_WRITES = 4
+MAX_CONCURRENT_WRITES = 8
 
 Analytic = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -79,7 +79,8 @@ class WindowedStreamJob:
                  tables: Mapping[str, Analytic] | None = None,
                  quarantine: bool = True, print_preview: bool = False):
         self.work_dir = work_dir.rstrip("/")
-        self.stop_words = stop_words
+        # A small lookup read in every micro-batch: kept in memory once.
+        self.stop_words = stop_words.persist(StorageLevel.MEMORY_AND_DISK)
         self.tables = dict(tables if tables is not None else analytics.ANALYTICS)
         self.quarantine = quarantine
         self.print_preview = print_preview
