@@ -125,6 +125,12 @@ def domain_names(data: str = "data") -> Column:
     return F.array_distinct(_non_null(names))
 
 
+def mentioned_users(data: str = "data") -> Column:
+    """Lower-cased @usernames a post mentions, each once (usernames ignore case)."""
+    users = F.transform(F.col(f"{data}.entities.mentions"), lambda m: F.lower(m.getField("username")))
+    return F.array_distinct(_non_null(users))
+
+
 def annotation_names(data: str = "data") -> Column:
     """Lower-cased entity texts of a post, one per mention (nulls kept in place).
 

@@ -35,6 +35,11 @@ def domains(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _explode_once_per_post(posts, P.domain_names(), by)
 
 
+def mentions(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mentioned usernames, once per post."""
+    return _explode_once_per_post(posts, P.mentioned_users(), by)
+
+
 def annotations(posts: DataFrame, by: Sequence[str] = (), distinct_per_post: bool = False) -> DataFrame:
     """One row per entity mention, repeats within a post kept.
 

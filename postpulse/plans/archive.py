@@ -201,6 +201,12 @@ def daily_top_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _daily(analytics.tweet_popularities, spark, tables_dir)
 
 
+def daily_top_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, the 100 most mentioned (username, first rule) pairs, once per post."""
+    posts = archive_posts(spark, tables_dir)
+    return ranking.top_terms(ranking.count_terms(terms.mentions(posts, DAY), DAY), DAY)
+
+
 def daily_geo_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = ranking.first_points(classify.coordinates(archive_posts(spark, tables_dir), DAY), DAY)
     return points.select("day", "record_id", "lat", "long", "rule_id")

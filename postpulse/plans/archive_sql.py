@@ -90,6 +90,17 @@ def words(scope: str = "day") -> str:
 )"""
 
 
+def mentioned_users(scope: str = "day") -> str:
+    """CTE ``users``: distinct lower-cased mentioned usernames per post."""
+    return f"""
+, users AS (
+    SELECT DISTINCT {scope}, record_id, rule_id, name FROM (
+        SELECT {scope}, record_id, rule_id,
+               unnest(list_transform(data.entities.mentions, lambda m: {full_lower('m.username')})) AS name
+        FROM posts) WHERE name IS NOT NULL
+)"""
+
+
 _HASHTAGS = hashtags()
 _DOMAINS = domains()
 _MENTIONS = mentions()
@@ -211,6 +222,7 @@ DAILY_TOP_HASHTAGS = f"{POSTS}{_HASHTAGS}{top_terms('hashtags', 'day')}"
 DAILY_TOP_DOMAINS = f"{POSTS}{_DOMAINS}{top_terms('domains', 'day')}"
 DAILY_TOP_ANNOTATIONS = f"{POSTS}{_MENTIONS}{top_terms('mentions', 'day')}"
 DAILY_TOP_WORDS = f"{POSTS}{_WORDS}{top_terms('words', 'day')}"
+DAILY_TOP_MENTIONS = f"{POSTS}{mentioned_users()}{top_terms('users', 'day')}"
 
 APPROX_TOP_HASHTAGS = f"""{POSTS}{_HASHTAGS}
 , counts AS (SELECT day, rule_id, name, count(*) AS count FROM hashtags GROUP BY ALL)

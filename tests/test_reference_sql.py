@@ -18,7 +18,7 @@ ARCHIVE = [
     "hashtag_counts", "domain_counts", "annotation_counts", "annotation_post_counts", "word_counts",
     "top_hashtags", "top_domains", "top_annotations", "top_words", "daily_top_hashtags",
     "daily_top_domains", "daily_top_annotations", "daily_top_words", "approx_top_hashtags", "top_posts",
-    "daily_top_posts", "geo_points", "daily_geo_points", "rule_summary",
+    "daily_top_posts", "geo_points", "daily_geo_points", "rule_summary", "daily_top_mentions",
 ]
 MESSAGE_TABLE = [
     "message_payloads", "corrupt_messages", "parse_posts", "message_health", "post_deliveries",
