@@ -51,20 +51,35 @@ def message_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# A record's place in arrival order as one number: arrival microseconds
+# shifted past the 20 digits a record id can take, plus the record id.
+_RECORD_DIGITS = 10 ** 20
+
+
 def post_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many records delivered each post id, and which came first."""
+    """How many records delivered each post id, and which came first.
+
+    Records are hash-partitioned by post id once; removing record copies and
+    aggregating per post then run in the same stage as hash aggregates. The
+    earliest record (arrival time, then record id) is the minimum of a single
+    decimal key, which a hash aggregate can keep.
+    """
     posts = message_posts(spark, tables_dir).where(F.col("data.id").isNotNull())
-    records = posts.select(F.col("data.id").alias("tweet_id"), "record_id", "arrived_at")
-    first = F.min(F.struct("arrived_at", "record_id"))
-    return records.groupBy("tweet_id").agg(
-        F.count_distinct("record_id").alias("deliveries"),
-        first.alias("_first"),
+    records = (posts.select(F.col("data.id").alias("tweet_id"), "record_id", "arrived_at")
+               .repartition("tweet_id").distinct())
+    digits = F.lit(str(_RECORD_DIGITS)).cast("decimal(38,0)")
+    order_key = (F.unix_micros("arrived_at").cast("decimal(38,0)") * digits
+                 + F.col("record_id").cast("decimal(38,0)")).cast("decimal(38,0)")
+    firsts = records.groupBy("tweet_id").agg(
+        F.count("*").alias("deliveries"),
+        F.min(order_key).alias("_first"),
         F.max("arrived_at").alias("last_arrived_at"),
-    ).select(
+    )
+    return firsts.select(
         "tweet_id",
         "deliveries",
-        F.col("_first.record_id").alias("first_record_id"),
-        F.col("_first.arrived_at").alias("first_arrived_at"),
+        F.pmod(F.col("_first"), digits).cast("bigint").alias("first_record_id"),
+        F.timestamp_micros(F.floor(F.col("_first") / digits).cast("bigint")).alias("first_arrived_at"),
         "last_arrived_at",
     )
 
