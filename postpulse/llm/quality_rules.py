@@ -128,34 +128,61 @@ def best_threshold(steps: pd.DataFrame) -> float:
     return float(steps.score[gain.idxmax()]) if gain.max() > 0 else 2.0
 
 
+def scored(rows: DataFrame, forest: IsolationForest | None) -> DataFrame:
+    """Adds the forest's score of a row's statistics, rounded to the steps that thresholds have."""
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(score=np.round(forest.score(inputs(batch)), 3) if forest else 0.0)
+
+    return rows.mapInPandas(score, ", ".join(f"{n} {t}" for n, t in rows.dtypes) + ", score double")
+
+
+def calibrate(stats: DataFrame, labels: DataFrame) -> tuple[IsolationForest | None, float]:
+    """The forest, and the score from which documents are rejected.
+
+    The forest is fitted on at most TREES * TREE_ROWS documents within the fixed limits, those whose hashed id is
+    smallest. ``labels`` (doc_id, quality 0 or 1) set the threshold, all labelled documents taking part;
+    without labels of both kinds only the fixed limits reject.
+    """
+    usable = stats.filter(~base_failed())
+    rows = usable.orderBy(F.xxhash64("doc_id"), "doc_id").select(*STATISTICS).limit(TREES * TREE_ROWS).toPandas()
+    forest = IsolationForest.fit(inputs(rows)) if len(rows) else None
+    quality = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("quality").alias("quality"))
+    labelled = scored(usable.join(quality.filter("quality is not null"), "doc_id"), forest)
+    steps = labelled.groupBy("score").agg(
+        F.count_if(F.col("quality") == 0).alias("bad"), F.count_if(F.col("quality") == 1).alias("good")).toPandas()
+    return forest, best_threshold(steps)
+
+
 def judge(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """One row a document: doc_id, STATISTICS, base_failed, score and kept.
 
-    The statistics are written to ``folder`` once and read for each step. The forest is fitted on at
-    most TREES * TREE_ROWS documents, those whose hashed id is smallest. ``labels`` (doc_id, quality
-    0 or 1) calibrate the threshold, all labelled documents taking part; without labels of both
-    kinds only the fixed limits reject. Null texts have no words and fail; repeated rows are judged
-    alike; an empty table gives an empty result.
+    The statistics are written to ``folder`` once and read for each step. Null texts have no words and
+    fail; repeated rows are judged alike; an empty table gives an empty result.
     """
     rule_statistics(docs).write.parquet(folder)
-    stats = docs.sparkSession.read.parquet(folder).withColumn("base_failed", base_failed())
-    quality = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("quality").alias("quality"))
-    usable = stats.filter(~F.col("base_failed"))
-    rows = usable.orderBy(F.xxhash64("doc_id"), "doc_id").select(*STATISTICS).limit(TREES * TREE_ROWS).toPandas()
-    forest = IsolationForest.fit(inputs(rows)) if len(rows) else None
+    stats = docs.sparkSession.read.parquet(folder)
+    forest, threshold = calibrate(stats, labels)
+    return scored(stats, forest).withColumn("base_failed", base_failed()).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("score") < threshold))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(score=forest.score(inputs(batch)) if forest else 0.0)
 
-    def scored(rows: DataFrame) -> DataFrame:
-        return rows.mapInPandas(score, ", ".join(f"{n} {t}" for n, t in rows.dtypes) + ", score double")
+def good_documents(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+    """The rows of docs that ``judge`` keeps, with all their columns.
 
-    labelled = scored(usable.join(quality.filter("quality is not null"), "doc_id"))
-    steps = labelled.groupBy(F.round("score", 3).alias("score")).agg(
-        F.count_if(F.col("quality") == 0).alias("bad"), F.count_if(F.col("quality") == 1).alias("good")).toPandas()
-    threshold = best_threshold(steps)
-    return scored(stats).withColumn("kept", ~F.col("base_failed") & (F.round("score", 3) < threshold))
+    The texts are measured a second time rather than sent through a shuffle to meet their verdicts.
+    """
+    rule_statistics(docs).write.parquet(folder)
+    forest, threshold = calibrate(docs.sparkSession.read.parquet(folder), labels)
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            stats = pd.DataFrame([statistics(t) for t in batch.column("text").to_pylist()], columns=STATISTICS)
+            within = (stats.n_words >= MIN_WORDS) & (100 * stats.n_repeat_words <= MAX_REPEAT_PERCENT * stats.n_words)
+            usual = np.round(forest.score(inputs(stats)), 3) < threshold if forest else True
+            yield batch.filter(pa.array((within & usual).to_numpy(bool)))
+
+    return docs.mapInArrow(passing, docs.schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
