@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from postpulse.llm.text import id_and_text, lower_word_bytes, text_slices
 from postpulse.session import work_dir
 
-BANDS, BAND_REGISTERS = 42, 6
-REGISTERS = BANDS * BAND_REGISTERS
+REGISTERS = 256
+#: Each band is a fixed choice of registers. Sets that share 85 per cent agree in one of these bands but for 3 in
+#: a million, those that share half in one of eleven.
+BANDS = np.array([np.random.default_rng(band).choice(REGISTERS, 9, replace=False) for band in range(48)])
 MANTISSA_BITS = 10
 #: Two different sets agree in a register by chance about this often.
 CHANCE = 2.0 ** -MANTISSA_BITS / 3
@@ -67,7 +69,7 @@ def shingle_sets(texts: list[str | None], size: int) -> tuple[np.ndarray, np.nda
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
-    """The HyperMinHash registers of one set that isn't empty, band by band.
+    """The HyperMinHash registers of one set that isn't empty.
 
     A bucket without a shingle takes the value of the next one that has any.
     """
@@ -81,8 +83,21 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     value = (53 - exponent) << MANTISSA_BITS | ((2 * fraction - 1) * (1 << MANTISSA_BITS)).astype(np.int64)
     filled = np.flatnonzero(smallest < 1 << 53)
     borrowed = filled[np.searchsorted(filled, np.arange(REGISTERS)) % len(filled)]
-    # The registers of a band lie far apart, so that a borrowed value seldom fills several of them.
-    return value[borrowed].astype(np.uint16).reshape(BAND_REGISTERS, BANDS).T.ravel()
+    return value[borrowed].astype(np.uint16)
+
+
+def banded(signed: DataFrame) -> DataFrame:
+    """doc_id and band, a hash of the registers of each band, from doc_id and registers."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = np.arange(1, BANDS.shape[1] + 1, dtype=np.uint64) * FACTORS[0]
+        for whole in batches:
+            for batch in (whole.slice(i, 2000) for i in range(0, whole.num_rows, 2000)):
+                values = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+                keys = mixed(values[:, BANDS].astype(np.uint64) + places).sum(axis=2, dtype=np.uint64) + np.arange(len(BANDS), dtype=np.uint64)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat(batch.column("doc_id").to_numpy(), len(BANDS))), pa.array(mixed(keys).view(np.int64).ravel())], ["doc_id", "band"])
+
+    return signed.select("doc_id", "registers").mapInArrow(cut, "doc_id long, band long")
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -176,9 +191,7 @@ def find(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> Data
     # Of rows with one id and several texts, each text has a signature; any of them can make a link.
     signed = stored.join(firsts.select(F.col("first").alias("doc_id"), "digest"), ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]).select("doc_id", "registers").checkpoint()
     texts = id_and_text(docs).dropDuplicates(["doc_id"])
-    width = 2 * BAND_REGISTERS
-    band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width))))
-    bands = signed.select("doc_id", F.explode(band).alias("band"))
+    bands = banded(signed)
 
     hashed = F.struct(F.xxhash64("doc_id", "band").alias("h"), F.col("doc_id").alias("id"))
     centres = bands.groupBy("band").agg(F.min("doc_id").alias("one"), F.min(hashed)["id"].alias("two"), F.max("doc_id").alias("last")).filter("one < last")
