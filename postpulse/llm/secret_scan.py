@@ -79,7 +79,7 @@ def train(samples: DataFrame) -> list[float]:
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """Strings to train on: the secrets that the patterns find, and names from other texts."""
+    """Strings to train on: secrets that the patterns find and hashes in base 64, against names from other texts."""
     def strings(rows: DataFrame, secret: bool, *patterns: tuple[str, int]) -> DataFrame:
         some = rows.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS)
         found = F.concat(*[F.regexp_extract_all("text", F.lit(p), F.lit(g)) for p, g in patterns])
@@ -88,7 +88,10 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("text").cast("string").alias("text")).filter("text is not null")
     known = F.col("text").rlike(f"{HEX}|{ACCESS}") | F.col("text").contains("=") & F.col("text").rlike(ASSIGN)
     values = strings(texts.filter(known), True, (ASSIGN, 2), (ACCESS, 0), (HEX, 0)).filter(F.length("text") >= MIN_ASSIGNED)
-    return values.unionByName(strings(texts.filter(~known), False, (NAME, 0)))
+    others = texts.filter(~known)
+    made = others.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS).select(
+        F.base64(F.unhex(F.sha2("text", 256))).alias("text"), F.lit(True).alias("secret"))
+    return values.unionByName(made).unionByName(strings(others, False, (NAME, 0)))
 
 
 def random_spans(text: Column, ratios: list[float]) -> Column:
