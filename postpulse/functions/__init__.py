@@ -1,43 +1 @@
-"""Column expressions shared by the operators."""
-
-from postpulse.functions.posts import (
-    annotation_names,
-    batch_start,
-    client_bucket,
-    domain_names,
-    first_rule_id,
-    has_point,
-    hashtag_names,
-    hour_start,
-    language_bucket,
-    latitude,
-    longitude,
-    metric,
-    popularity,
-    post_type,
-    post_words,
-    reference_type,
-    rule_count,
-    utc_day,
-)
-
-__all__ = [
-    "annotation_names",
-    "batch_start",
-    "client_bucket",
-    "domain_names",
-    "first_rule_id",
-    "has_point",
-    "hashtag_names",
-    "hour_start",
-    "language_bucket",
-    "latitude",
-    "longitude",
-    "metric",
-    "popularity",
-    "post_type",
-    "post_words",
-    "reference_type",
-    "rule_count",
-    "utc_day",
-]
+"""Column expressions for one post."""

@@ -113,21 +113,19 @@ def _non_null(values: Column) -> Column:
 
 def hashtag_names(data: str = "data") -> Column:
     """Lower-cased hashtags of a post, each once."""
-    tags = F.transform(F.col(f"{data}.entities.hashtags"), lambda h: F.lower(h.getField("tag")))
+    tags = F.transform(F.col(f"{data}.entities.hashtags.tag"), F.lower)
     return F.array_distinct(_non_null(tags))
 
 
 def domain_names(data: str = "data") -> Column:
     """Lower-cased context-annotation domain names of a post, each once."""
-    names = F.transform(
-        F.col(f"{data}.context_annotations"), lambda c: F.lower(c.getField("domain").getField("name"))
-    )
+    names = F.transform(F.col(f"{data}.context_annotations.domain.name"), F.lower)
     return F.array_distinct(_non_null(names))
 
 
 def mentioned_users(data: str = "data") -> Column:
     """Lower-cased @usernames a post mentions, each once (usernames ignore case)."""
-    users = F.transform(F.col(f"{data}.entities.mentions"), lambda m: F.lower(m.getField("username")))
+    users = F.transform(F.col(f"{data}.entities.mentions.username"), F.lower)
     return F.array_distinct(_non_null(users))
 
 
@@ -137,9 +135,7 @@ def annotation_names(data: str = "data") -> Column:
     Positions are kept so that repeated mentions stay distinct rows when a
     post's mentions are exploded with ``posexplode``.
     """
-    return F.transform(
-        F.col(f"{data}.entities.annotations"), lambda a: F.lower(a.getField("normalized_text"))
-    )
+    return F.transform(F.col(f"{data}.entities.annotations.normalized_text"), F.lower)
 
 
 def clean_word(word: Column) -> Column:

@@ -11,18 +11,23 @@ the few columns it needs, so the shuffle that removes them stays narrow.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import posts as P
-from postpulse.schema import CORRUPT_COLUMN, ENVELOPE
+from postpulse.schema import CORRUPT_COLUMN, WRAPPED
 
 # A message body shorter than this many code points cannot be a post
 # (keep-alive newlines, empty bodies).
 MIN_PAYLOAD_LENGTH = 11
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
+
+# Members of ``data`` that must be strings. Parsing alone would turn any JSON value into one.
+STRING_MEMBERS = ("id", "text", "author_id", "created_at", "lang", "source")
+_NOT_A_STRING = rf"""[{{,]\s*"({'|'.join(STRING_MEMBERS)})"\s*:\s*[^"n\s]"""
 
 
 def is_payload(value: str = "value") -> F.Column:
@@ -34,6 +39,32 @@ def message_payloads(messages: DataFrame) -> DataFrame:
     return messages.where(is_payload()).select("record_id", "value").distinct()
 
 
+def _wrongly_typed(value: F.Column) -> F.Column:
+    """Whether a string member of ``data`` holds something else.
+
+    Few bodies have such a member anywhere (a rule's id may be a number); only those are looked at again.
+    """
+    body = F.try_parse_json(value)
+    kinds = [F.schema_of_variant(F.try_variant_get(body, f"$.data.{name}", "variant")) for name in STRING_MEMBERS]
+    wrong = [F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False)) for kind in kinds]
+    return F.when(value.rlike(_NOT_A_STRING), reduce(Column.__or__, wrong)).otherwise(False)
+
+
+def parse_bodies(messages: DataFrame) -> DataFrame:
+    """Adds ``body``: the parsed ``envelope`` and whether the message is ``corrupt``.
+
+    The body is parsed as the only element of a list, so blanks, text after the envelope and a second
+    envelope don't pass. The generator keeps Spark from parsing again for each filter above it.
+    Messages too short to be posts get a null envelope and aren't corrupt.
+    """
+    wrapped = F.concat(F.lit('{"m":['), F.col("value"), F.lit("]}"))
+    parsed = messages.select("*", F.explode(F.array(F.when(is_payload(), F.from_json(wrapped, WRAPPED, _JSON_OPTIONS)))).alias("_parsed"))
+    envelope = F.get(F.col("_parsed.m"), 0)
+    broken = F.col(f"_parsed.{CORRUPT_COLUMN}").isNotNull() | (F.coalesce(F.size("_parsed.m"), F.lit(0)) != 1) | envelope.isNull()
+    corrupt = is_payload() & (broken | _wrongly_typed(F.col("value")))
+    return parsed.select(*messages.columns, F.struct(envelope.alias("envelope"), corrupt.alias("corrupt")).alias("body"))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Parse each payload with the envelope schema.
 
@@ -42,19 +73,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The whole envelope is parsed, because a wrongly typed field anywhere in it
     makes the body corrupt.
     """
-    envelope = F.from_json(F.col("value"), ENVELOPE, _JSON_OPTIONS)
-    return (
-        messages.where(is_payload())
-        .withColumn("_envelope", envelope)
-        .select(
-            "record_id",
-            "arrived_at",
-            "value",
-            F.col("_envelope.data").alias("data"),
-            F.col("_envelope.matching_rules").alias("matching_rules"),
-            F.col(f"_envelope.{CORRUPT_COLUMN}").isNotNull().alias("corrupt"),
-        )
-    )
+    return parse_bodies(messages.where(is_payload())).select(
+        "record_id", "arrived_at", "value", F.col("body.envelope.data").alias("data"),
+        F.col("body.envelope.matching_rules").alias("matching_rules"), F.col("body.corrupt").alias("corrupt"))
 
 
 def attribute_posts(records: DataFrame) -> DataFrame:
@@ -86,15 +107,12 @@ def message_fate(messages: DataFrame) -> DataFrame:
 
     The first matching class wins; nothing is dropped.
     """
-    envelope = F.from_json(F.col("value"), ENVELOPE, _JSON_OPTIONS)
-    parsed = messages.withColumn(
-        "_envelope", F.when(is_payload(), envelope)
-    )
+    parsed = parse_bodies(messages)
     fate = (
         F.when(~is_payload(), "short")
-        .when(F.col(f"_envelope.{CORRUPT_COLUMN}").isNotNull(), "corrupt")
-        .when(F.col("_envelope.data").isNull(), "no_data")
-        .when(P.first_rule_id("_envelope.matching_rules").isNull(), "no_rule")
+        .when(F.col("body.corrupt"), "corrupt")
+        .when(F.col("body.envelope.data").isNull(), "no_data")
+        .when(P.first_rule_id("body.envelope.matching_rules").isNull(), "no_rule")
         .otherwise("post")
     )
     return parsed.select("record_id", "arrived_at", fate.alias("fate"))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import posts as P
-from postpulse.sources.tables import small_lookup
 
 # Languages whose stop words are removed from word counts.
 STOP_WORD_LANGUAGES = ("en", "in")
@@ -71,13 +70,12 @@ def words(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def stop_word_lookup(stop_words: DataFrame) -> DataFrame:
-    """Distinct (lang, word) pairs for the languages that use them, size-checked."""
-    pairs = (
+    """Distinct (lang, word) pairs for the languages that use them."""
+    return (
         stop_words.where(F.col("lang").isin(*STOP_WORD_LANGUAGES))
         .select("lang", F.col("word").alias("name"))
         .distinct()
     )
-    return small_lookup(pairs)
 
 
 def remove_stop_words(word_rows: DataFrame, stop_words: DataFrame) -> DataFrame:

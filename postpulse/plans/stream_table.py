@@ -7,14 +7,14 @@ or an hour when replaying the stream in coarser windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import posts as P
 from postpulse.operators import counters, ranking
 from postpulse.operators import posts as ops
 from postpulse.plans import analytics
-from postpulse.sources.tables import read_filter_rules, read_messages, read_stop_words, small_lookup
+from postpulse.sources.tables import read_filter_rules, read_messages, read_stop_words
 
 BATCH = ("batch_start",)
 WINDOW = ("window_start",)
@@ -88,7 +88,7 @@ def rule_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per filter rule: posts it was first for, first and last arrival, posts after deletion."""
     rules = read_filter_rules(spark, tables_dir).select("rule_id", "tag", "deleted_at")
     posts = message_posts(spark, tables_dir).select("record_id", "rule_id", "arrived_at").distinct()
-    known = posts.join(small_lookup(rules.select("rule_id", "deleted_at")), "rule_id")
+    known = posts.join(rules.select("rule_id", "deleted_at"), "rule_id")
     activity = known.groupBy("rule_id").agg(
         F.count("*").alias("posts"),
         F.min("arrived_at").alias("first_seen"),
@@ -148,3 +148,49 @@ def client_preview_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All (batch, rule, client) groups with their post counts."""
     return counters.client_groups(message_posts(spark, tables_dir), BATCH)
 
+
+
+def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, distinct posts, first and last arrival and share of all posts, per author."""
+    posts = message_posts(spark, tables_dir).select(
+        "record_id", "arrived_at", F.col("data.author_id").alias("author_id"), F.col("data.id").alias("post_id")).distinct()
+    # Counting per author and post first splits a heavy author's posts over all tasks.
+    per_post = posts.groupBy("author_id", "post_id").agg(
+        F.count("*").alias("n"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+    authors = per_post.groupBy("author_id").agg(
+        F.sum("n").alias("posts"), F.count("post_id").alias("distinct_posts"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+    total = authors.agg(F.sum("posts").alias("all_posts"))
+    return authors.where(F.col("author_id").isNotNull()).join(F.broadcast(total)).select(
+        "author_id", "posts", "distinct_posts", "first_seen", "last_seen", (F.col("posts") / F.col("all_posts")).alias("share"))
+
+
+def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 10-second batch, how long after their creation posts arrived, in seconds.
+
+    A quantile is the smallest lag that so large a share of the batch doesn't exceed. Posts whose creation time
+    isn't a valid UTC time with milliseconds are left out.
+    """
+    text = F.col("data.created_at")
+    created = F.when(text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z$"), F.try_to_timestamp(text))
+    lags = message_posts(spark, tables_dir).select("record_id", "arrived_at", "batch_start", created.alias("created")).distinct().where(
+        F.col("created").isNotNull()).select("batch_start", ((F.unix_micros("arrived_at") - F.unix_micros("created")) / 1e6).alias("lag"))
+    # Equal lags are counted before they meet, so a batch's window has one row a distinct lag.
+    counts = lags.groupBy("batch_start", "lag").agg(F.count("*").alias("n"))
+    whole = Window.partitionBy("batch_start")
+    ranked = counts.select("*", F.sum("n").over(whole.orderBy("lag")).alias("through"), F.sum("n").over(whole).alias("posts"))
+    quantiles = [F.min(F.when(100 * F.col("through") >= q * F.col("posts"), F.col("lag"))).alias(f"lag_p{q}") for q in (50, 90, 99)]
+    return ranked.groupBy("batch_start").agg(F.max("posts").alias("posts"), *quantiles, F.max("lag").alias("lag_max"))
+
+
+def rule_hashtag_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of filter rules, the posts that matched both, and those that matched each."""
+    posts = message_posts(spark, tables_dir).select("record_id", F.col("matching_rules.id").alias("ids")).distinct()
+    rules = F.array_sort(F.array_distinct(F.filter("ids", lambda i: i.isNotNull())))
+    # Posts with the same rules are one row from here on.
+    sets = posts.groupBy(rules.alias("rules")).agg(F.count("*").alias("n"))
+    single = sets.select(F.explode("rules").alias("rule"), "n").groupBy("rule").agg(F.sum("n").alias("n"))
+    pairs = sets.select("n", "rules", F.explode("rules").alias("rule_a")).select("n", "rule_a", F.explode("rules").alias("rule_b")).where("rule_a < rule_b")
+    both = pairs.groupBy("rule_a", "rule_b").agg(F.sum("n").alias("posts"))
+    for side in ("a", "b"):
+        both = both.join(single.select(F.col("rule").alias(f"rule_{side}"), F.col("n").alias(f"posts_{side}")), f"rule_{side}")
+    return both.select("rule_a", "rule_b", "posts", "posts_a", "posts_b")

@@ -3,8 +3,8 @@
 A body is valid envelope JSON when it is a JSON object whose known members
 have the JSON types the envelope schema declares: objects where structs are
 declared, arrays where lists are, integers for counts and offsets, numbers for
-coordinates and probabilities. Members declared as strings accept any JSON
-value, so a numeric rule id is kept as its digits. JSON null or a missing
+coordinates and probabilities. The post's own string members must be
+strings; a rule's id may be a number and is kept as its digits. JSON null or a missing
 member is always allowed.
 """
 
@@ -24,6 +24,7 @@ def _each(path: str, allowed: str) -> str:
 
 _OBJECT = "'OBJECT', 'NULL'"
 _ARRAY = "'ARRAY', 'NULL'"
+_STRING = "'VARCHAR', 'NULL'"
 _NUMBER = "'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT', 'NULL'"
 
 
@@ -41,6 +42,7 @@ def _integer(path: str, many: bool = False) -> str:
 _CHECKS = [
     "json_type(value) = 'OBJECT'",
     _types("$.data", _OBJECT),
+    *[_types(f"$.data.{name}", _STRING) for name in ("id", "text", "author_id", "created_at", "lang", "source")],
     _types("$.matching_rules", _ARRAY),
     _each("$.matching_rules[*]", _OBJECT),
     _types("$.data.referenced_tweets", _ARRAY),

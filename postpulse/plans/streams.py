@@ -9,6 +9,7 @@ returns the table it wrote. The same jobs run continuously on Kafka with
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,9 @@ from postpulse.streaming.jobs import (
     result_schema,
 )
 
+# The restart scenario lands at least so many files, more where files would exceed so many rows.
+MIN_LANDED_FILES, LANDED_FILE_ROWS = 4, 250_000
+
 
 def run_job(spark: SparkSession, tables_dir: str, tables: Mapping[str, Analytic], name: str,
             print_preview: bool = False, max_files_per_trigger: int | None = None) -> WindowedStreamJob:
@@ -140,3 +144,25 @@ def stream_batch_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = run_job(spark, tables_dir, {"tweet_types": analytics.tweet_types}, "batch-rewrite")
     replay_epoch(job, read_messages(spark, tables_dir), 0)
     return written_table(spark, job, "tweet_types")
+
+
+def stream_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop the hashtag job once it has committed a micro-batch, and finish from its checkpoint.
+
+    The message table may be one file, which a file stream reads in one micro-batch. So the records are
+    first landed by arrival time in several files, of which the job takes one at a time.
+    """
+    messages = read_messages(spark, tables_dir)
+    landing = work_dir(spark, "landing")
+    files = max(MIN_LANDED_FILES, -(-messages.count() // LANDED_FILE_ROWS))
+    messages.repartitionByRange(files, "arrived_at", "record_id").write.parquet(landing)
+    source = read_message_files(spark, landing, max_files_per_trigger=1)
+    job = WindowedStreamJob(work_dir(spark, "restart"), read_stop_words(spark, tables_dir), {"tweet_hashtags": analytics.tweet_hashtags})
+    query = job.start(source, {"processingTime": "1 second"})
+    while query.isActive and not any(p["numInputRows"] > 0 for p in query.recentProgress):
+        time.sleep(0.5)
+    if query.exception() is not None:
+        raise query.exception()
+    query.stop()
+    job.run_available(source)
+    return written_table(spark, job, "tweet_hashtags")

@@ -73,7 +73,10 @@ MATCHING_RULES = ArrayType(_struct(("id", _S), ("tag", _S)))
 # The JSON body of one stream message. Unknown members (such as the "errors"
 # list of a disconnect notice) are ignored; wrongly typed known members mark
 # the body corrupt.
-ENVELOPE = _struct(("data", POST_DATA), ("matching_rules", MATCHING_RULES), (CORRUPT_COLUMN, _S))
+ENVELOPE = _struct(("data", POST_DATA), ("matching_rules", MATCHING_RULES))
+
+# A body as it is parsed: the only element of a list, beside the column for malformed input.
+WRAPPED = _struct(("m", ArrayType(ENVELOPE)), (CORRUPT_COLUMN, _S))
 
 # Raw stream records as a consumer receives them.
 MESSAGES = _struct(

@@ -8,7 +8,6 @@ columns the jobs use, so Parquet reads just those columns (nested fields of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postpulse.schema import MESSAGES
 
@@ -42,12 +41,3 @@ def read_filter_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, FILTER_RULES)).select(
         "rule_id", "tag", "rule_value", "created_at", "deleted_at"
     )
-
-
-def small_lookup(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast once its row count is checked to be small.
-
-    A lookup over the bound is left to the planner, which then shuffles it
-    like any other join side.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

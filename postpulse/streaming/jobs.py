@@ -17,9 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
@@ -96,16 +97,12 @@ class WindowedStreamJob:
 
     def _staged_rows(self, batch: DataFrame, epoch: int) -> DataFrame:
         """This epoch's attributed posts and corrupt bodies, keyed by window."""
-        decoded = ops.decode_messages(batch)
-        posts = ops.attribute_posts(decoded.where(~F.col("corrupt")))
-        kept = posts.select("record_id", "arrived_at", "data", "matching_rules", "corrupt",
-                            F.lit(None).cast("string").alias("value"))
-        bad = decoded.where(F.col("corrupt")).select(
-            "record_id", "arrived_at",
-            F.lit(None).cast(decoded.schema["data"].dataType).alias("data"),
-            F.lit(None).cast(decoded.schema["matching_rules"].dataType).alias("matching_rules"),
-            "corrupt", "value")
-        return _window_keys(kept.unionByName(bad)).withColumn(EPOCH, F.lit(epoch).cast("bigint"))
+        bad = F.col("corrupt")
+        is_post = F.col("data").isNotNull() & P.first_rule_id().isNotNull()
+        kept = ops.decode_messages(batch).where(bad | is_post).select(
+            "record_id", "arrived_at", F.when(~bad, F.col("data")).alias("data"),
+            F.when(~bad, F.col("matching_rules")).alias("matching_rules"), "corrupt", F.when(bad, F.col("value")).alias("value"))
+        return _window_keys(kept).withColumn(EPOCH, F.lit(epoch).cast("bigint"))
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -114,17 +111,23 @@ class WindowedStreamJob:
         try:
             (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(HOUR_KEY, EPOCH).parquet(self.staging_path))
-            hours = [r[0] for r in touched.select(HOUR_KEY).distinct().collect()]
+            hours = touched.groupBy(HOUR_KEY).agg(F.min(WINDOW_KEY), F.max(WINDOW_KEY)).collect()
             if hours:
                 self._recompute(spark, touched, hours, epoch)
         finally:
             touched.unpersist()
             staged.unpersist()
 
-    def _recompute(self, spark: SparkSession, touched: DataFrame, hours: list[int], epoch: int) -> None:
-        """Rewrite every touched window from all staged rows of those windows."""
-        rows = (spark.read.parquet(self.staging_path)
-                .where(F.col(HOUR_KEY).isin(hours))
+    def _recompute(self, spark: SparkSession, touched: DataFrame, hours: list[Row], epoch: int) -> None:
+        """Rewrite every touched window from all staged rows of those windows.
+
+        hours: each touched hour with its first and last touched window. Only those hours' folders are
+        listed, and files without a window in between are skipped by their statistics.
+        """
+        between = [(F.col(HOUR_KEY) == hour) & F.col(WINDOW_KEY).between(first, last) for hour, first, last in hours]
+        folders = [f"{self.staging_path}/{HOUR_KEY}={hour}" for hour, _, _ in hours]
+        rows = (spark.read.option("basePath", self.staging_path).parquet(*folders)
+                .where(reduce(Column.__or__, between))
                 .join(touched, [HOUR_KEY, WINDOW_KEY], "left_semi")
                 .persist(StorageLevel.MEMORY_AND_DISK))
         try:
@@ -136,7 +139,7 @@ class WindowedStreamJob:
                 result = result.withColumn(WINDOW_KEY, F.unix_seconds(F.col("batch_start")))
                 self.sink.write_rows(table, result, epoch)
                 if self.print_preview and table == PREVIEW_TABLE:
-                    self._print(spark, self.sink.table_path(table), epoch)
+                    self._print(spark, self.sink.table_path(table), result.schema, epoch)
 
             def write_quarantine() -> None:
                 corrupt = rows.where(F.col("corrupt")).select(
@@ -145,20 +148,21 @@ class WindowedStreamJob:
 
             # The tables are independent jobs over the cached rows; submitting
             # them together lets the scheduler run their small stages side by side.
+            # They inherit the query's job group, so stopping it cancels them.
             tasks = [lambda t=t: write(t) for t in self.tables]
             if self.quarantine:
                 tasks.append(write_quarantine)
             with ThreadPoolExecutor(max_workers=min(len(tasks), MAX_CONCURRENT_WRITES)) as pool:
-                for done in [pool.submit(task) for task in tasks]:
+                for done in [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]:
                     done.result()
             self.sink.commit_windows(touched, epoch)
         finally:
             rows.unpersist()
 
     @staticmethod
-    def _print(spark: SparkSession, path: str, epoch: int) -> None:
-        """Print the preview rows this epoch wrote (at most ten per window)."""
-        written = spark.read.parquet(path).where(F.col(EPOCH) == epoch).drop(WINDOW_KEY, EPOCH)
+    def _print(spark: SparkSession, path: str, schema: StructType, epoch: int) -> None:
+        """Print the preview rows this epoch wrote (at most ten per window), if any."""
+        written = spark.read.schema(StructType([*schema.fields, StructField(EPOCH, LongType())])).parquet(path).where(F.col(EPOCH) == epoch).drop(WINDOW_KEY, EPOCH)
         print(f"-------- client preview, epoch {epoch} --------")
         for row in written.orderBy("batch_start", F.desc("count"), "rule_id", "client").toLocalIterator():
             print(f"{row.batch_start}  {row.rule_id}  {row.client}  {row['count']}")
