@@ -5,7 +5,7 @@ count of leading zeros and the next few bits. Documents with equal sets are one
 of registers that agree make documents candidates; the share of equal registers, less what chance explains, estimates
 their similarity; those that come near the limit are compared on all their shingles.
 
-Within a band, documents are compared with two of their number only, chosen by hash, so a large group of near copies costs
+Within a band, documents are compared with the first of them only, so a large group of near copies costs
 as many comparisons as it has members. Where that leaves a band in several groups, all pairs
 between the groups follow, so no link is lost to the shortcut.
 """
@@ -193,11 +193,9 @@ def find(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> Data
     texts = id_and_text(docs).dropDuplicates(["doc_id"])
     bands = banded(signed)
 
-    hashed = F.struct(F.xxhash64("doc_id", "band").alias("h"), F.col("doc_id").alias("id"))
-    centres = bands.groupBy("band").agg(F.min("doc_id").alias("one"), F.min(hashed)["id"].alias("two"), F.max("doc_id").alias("last")).filter("one < last")
-    shared = bands.join(centres, "band").drop("last").checkpoint()
-    spokes = shared.select(F.col("doc_id").alias("b"), F.explode(F.array("one", "two")).alias("a")).filter("a != b")
-    pairs = spokes.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    centres = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).filter("a < last").drop("last")
+    shared = bands.join(centres, "band").checkpoint()
+    pairs = shared.select("a", F.col("doc_id").alias("b")).filter("a < b").distinct()
     links = similar(pairs, signed, texts, size, percent).checkpoint()
 
     grouped = shared.select("band", "doc_id").join(components(links), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
