@@ -6,14 +6,15 @@ of registers that agree make documents candidates; the share of equal registers,
 their similarity; those that come near the limit are compared on all their shingles.
 
 Within a band, documents are compared with the first of them only, so a large group of near copies costs
-as many comparisons as it has members. Where that leaves a band in several groups, all pairs
-between the groups follow, so no link is lost to the shortcut.
+as many comparisons as it has members. Where that leaves a band in several groups, the documents of
+different groups are compared block by block inside the tasks, so no link is lost to the shortcut and no
+list of pairs is ever written: first by their registers, then, where these are near the limit, by all shingles.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -33,6 +34,8 @@ MANTISSA_BITS = 10
 CHANCE = 2.0 ** -MANTISSA_BITS / 3
 #: Pairs are confirmed from so far below the limit, five standard errors of the estimate.
 MARGIN = 0.12
+#: A block of documents compared with another one holds about so many shingles; each document counts as LEAST more.
+BLOCK, LEAST = 400_000, 400
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
 
@@ -114,6 +117,86 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     return id_and_text(docs).mapInArrow(sign, "doc_id long, n_shingles long, digest binary, registers binary")
 
 
+def shingles_of(texts: DataFrame, size: int) -> DataFrame:
+    """doc_id and value, the set of shingle hashes of each text."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            shingles, counts = shingle_sets(batch.column("text").to_pylist(), size)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s.tobytes() for s in np.split(shingles, np.cumsum(counts)[:-1])], pa.binary())], ["doc_id", "value"])
+
+    return texts.mapInArrow(cut, "doc_id long, value binary")
+
+
+def alike_registers(percent: int) -> Callable[[list[bytes], list[bytes]], np.ndarray]:
+    """Tells which of two lists of signatures come near the limit, as a matrix."""
+    def alike(one: list[bytes], two: list[bytes]) -> np.ndarray:
+        left, right = (np.frombuffer(b"".join(side), np.uint16).reshape(-1, REGISTERS) for side in (one, two))
+        equal = np.array([(right == row).mean(axis=1) for row in left])
+        return (equal - CHANCE) / (1 - CHANCE) >= percent / 100 - MARGIN
+
+    return alike
+
+
+def alike_sets(percent: int) -> Callable[[list[bytes], list[bytes]], np.ndarray]:
+    """Tells which of two lists of shingle sets share ``percent`` per cent of their union or more, as a matrix."""
+    def alike(one: list[bytes], two: list[bytes], columns: int = 4096) -> np.ndarray:
+        sizes = np.array([len(s) // 8 for s in one + two])
+        _, place, uses = np.unique(np.frombuffer(b"".join(one + two), np.uint64), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        # A shingle that a single set holds is in no intersection.
+        owner, place = owner[uses[place] > 1], (np.cumsum(uses > 1) - 1)[place[uses[place] > 1]]
+        order = np.argsort(place, kind="stable")
+        owner, place = owner[order], place[order]
+        both = np.zeros((len(one), len(two)), np.float32)
+        for start in range(0, int(place[-1]) + 1 if len(place) else 0, columns):
+            low, high = np.searchsorted(place, [start, start + columns])
+            held = np.zeros((len(sizes), columns), np.float32)
+            held[owner[low:high], place[low:high] - start] = 1
+            both += held[:len(one)] @ held[len(one):].T
+        return 100 * both.astype(np.int64) >= percent * (sizes[:len(one), None] + sizes[len(one):] - both.astype(np.int64))
+
+    return alike
+
+
+def connections(members: DataFrame, values: DataFrame, alike: Callable[[list[bytes], list[bytes]], np.ndarray]) -> DataFrame:
+    """Edges (a, b) that connect the documents which ``alike`` finds in one group but different components.
+
+    members: group, doc_id, component_id and n_shingles; values: doc_id and value. Groups are cut into blocks, and
+    every two blocks of a group meet in one call. A component large enough for blocks of its own isn't
+    compared with itself. Of the links found in a call, only enough to connect their documents come out.
+    """
+    home = ["group", "alone", "home"]
+    weight = F.sum(F.col("n_shingles") + LEAST)
+    parts = members.groupBy("group", "component_id").agg(weight.alias("weight")).withColumn("alone", F.col("weight") > BLOCK)
+    parts = parts.withColumn("home", F.when(F.col("alone"), F.col("component_id")).otherwise(0))
+    homes = parts.groupBy(*home).agg(F.ceil(F.sum("weight") / BLOCK).alias("parts"))
+    place = F.struct("alone", "home", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"))
+    placed = members.join(parts.drop("weight"), ["group", "component_id"]).join(homes, home).select("group", "doc_id", "component_id", place.alias("block")).checkpoint()
+    blocks = placed.select("group", "block").distinct()
+    one, two = (blocks.withColumnRenamed("block", name) for name in ("one", "two"))
+    meetings = one.join(two, "group").filter("one <= two and not (one.alone and two.alone and one.home = two.home)")
+    calls = meetings.withColumn("block", F.explode(F.array_distinct(F.array("one", "two"))))
+    rows = calls.join(placed, ["group", "block"]).select(
+        "group", F.xxhash64("one", "two").alias("call"), (F.col("block") == F.col("one")).alias("left"), (F.col("block") == F.col("two")).alias("right"), "doc_id", "component_id")
+
+    def connect(table: pa.Table) -> pa.Table:
+        ids, component, left, right = (table.column(c).to_numpy() for c in ("doc_id", "component_id", "left", "right"))
+        left, right = np.flatnonzero(left), np.flatnonzero(right)
+        value = table.column("value").to_pylist()
+        found = alike([value[i] for i in left], [value[i] for i in right]) & (component[left][:, None] != component[right])
+        mark, none = np.arange(len(left)), len(left)
+        while True:
+            across = np.where(found, mark[:, None], none).min(axis=0)
+            lower = np.minimum(mark, np.where(found, across, none).min(axis=1))
+            if (lower == mark).all():
+                break
+            mark = lower
+        a, b = np.r_[ids[left], ids[right][across < none]], np.r_[ids[left][mark], ids[left][across[across < none]]]
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+
+    return rows.join(values, "doc_id").groupBy("group", "call").applyInArrow(connect, "a long, b long")
+
+
 def similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs (a, b) whose sets share at least ``percent`` per cent of their union."""
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +272,7 @@ def find(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> Data
     firsts = stored.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
     members = stored.select("doc_id", "n_shingles", "digest").join(firsts, "digest", "left")
     # Of rows with one id and several texts, each text has a signature; any of them can make a link.
-    signed = stored.join(firsts.select(F.col("first").alias("doc_id"), "digest"), ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]).select("doc_id", "registers").checkpoint()
+    signed = stored.join(firsts.select(F.col("first").alias("doc_id"), "digest"), ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]).select("doc_id", "n_shingles", "registers").checkpoint()
     texts = id_and_text(docs).dropDuplicates(["doc_id"])
     bands = banded(signed)
 
@@ -198,12 +281,15 @@ def find(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> Data
     pairs = shared.select("a", F.col("doc_id").alias("b")).filter("a < b").distinct()
     links = similar(pairs, signed, texts, size, percent).checkpoint()
 
-    grouped = shared.select("band", "doc_id").join(components(links), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    apart = grouped.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("n")).filter("low < high and n > 2")
-    left = grouped.join(apart.select("band"), "band")
-    other = left.select("band", F.col("doc_id").alias("b"), F.col("component_id").alias("other_id"))
-    rest = left.withColumnRenamed("doc_id", "a").join(other, "band").filter("a < b and component_id != other_id").select("a", "b").distinct()
-    more = similar(rest.join(pairs, ["a", "b"], "left_anti"), signed, texts, size, percent).checkpoint()
+    grouped = shared.select(F.col("band").alias("group"), "doc_id").join(components(links), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    apart = grouped.groupBy("group").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("ids"))
+    # Many bands hold the same documents; one of them is enough.
+    once = apart.filter("low < high and n > 2").groupBy("n", "ids").agg(F.min("group").alias("group")).select("group")
+    left = grouped.join(once, "group").join(signed.select("doc_id", "n_shingles"), "doc_id")
+    near = components(connections(left, signed.select("doc_id", F.col("registers").alias("value")), alike_registers(percent)))
+    near = near.withColumnRenamed("component_id", "group").checkpoint()
+    sets = shingles_of(texts.join(near.select("doc_id"), "doc_id"), size)
+    more = connections(near.join(left.select("doc_id", "component_id", "n_shingles").distinct(), "doc_id"), sets, alike_sets(percent)).checkpoint()
 
     joined = components(reduce(DataFrame.union, [links, more])).withColumnRenamed("doc_id", "first")
     component = F.coalesce("component_id", "first", "doc_id")
