@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -281,17 +280,18 @@ def find(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> Data
     pairs = shared.select("a", F.col("doc_id").alias("b")).filter("a < b").distinct()
     links = similar(pairs, signed, texts, size, percent).checkpoint()
 
-    grouped = shared.select(F.col("band").alias("group"), "doc_id").join(components(links), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    linked = components(links)
+    grouped = shared.select(F.col("band").alias("group"), "doc_id").join(linked, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     apart = grouped.groupBy("group").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("ids"))
     # Many bands hold the same documents; one of them is enough.
     once = apart.filter("low < high and n > 2").groupBy("n", "ids").agg(F.min("group").alias("group")).select("group")
-    left = grouped.join(once, "group").join(signed.select("doc_id", "n_shingles"), "doc_id")
+    left = grouped.join(once, "group").join(signed.select("doc_id", "n_shingles"), "doc_id").checkpoint()
     near = components(connections(left, signed.select("doc_id", F.col("registers").alias("value")), alike_registers(percent)))
     near = near.withColumnRenamed("component_id", "group").checkpoint()
     sets = shingles_of(texts.join(near.select("doc_id"), "doc_id"), size)
     more = connections(near.join(left.select("doc_id", "component_id", "n_shingles").distinct(), "doc_id"), sets, alike_sets(percent)).checkpoint()
 
-    joined = components(reduce(DataFrame.union, [links, more])).withColumnRenamed("doc_id", "first")
+    joined = components(linked.toDF("a", "b").union(more)).withColumnRenamed("doc_id", "first")
     component = F.coalesce("component_id", "first", "doc_id")
     return members.join(joined, "first", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

@@ -114,6 +114,29 @@ def test_near_duplicates_equal_brute_force(spark, empty):
     assert near_duplicates.find(empty, work_dir(spark, "near")).count() == 0
 
 
+@pytest.mark.parametrize("block", [400_000, 3_000])
+def test_groups_compared_in_blocks_lose_no_link(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    random = np.random.default_rng(4)
+    sets = [np.where(random.random(300) < 0.07, random.integers(1000, 9000, 300), np.arange(300)).astype(np.uint64) for _ in range(60)]
+    sets = [np.unique(s) for s in sets]
+    component = [0 if i < 20 else i for i in range(60)]
+    expected = component[:]
+    for a in range(60):
+        for b in range(a):
+            both = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+                old, new = max(expected[a], expected[b]), min(expected[a], expected[b])
+                expected = [new if e == old else e for e in expected]
+    assert 3 < len(set(expected)) < 40
+    members = spark.createDataFrame([(7, i, component[i], len(sets[i])) for i in range(60)], "group long, doc_id long, component_id long, n_shingles long")
+    values = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sets)], "doc_id long, value binary")
+    edges = near_duplicates.connections(members, values, near_duplicates.alike_sets(80))
+    known = spark.createDataFrame([(i, 0) for i in range(1, 20)], "a long, b long")
+    found = dict(near_duplicates.components(edges.union(known)).collect())
+    assert [found.get(i, i) for i in range(60)] == expected
+
+
 # Made-up credentials.
 SECRETS = ['password = "abcdefghijkl12"', "token: short", "secret: token: abcdefghijklmnop", "AKIAABCDEFGHIJKLMN AKIASHORT",
            "é 👩 f33e61083db5dbdf", "API_KEY='0123456789abcdef0123'", "aGVsbG8Xq9ZkT2v8Lw1RbN5y is odd", None, ""]
