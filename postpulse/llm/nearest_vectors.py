@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postpulse.llm.text import hashed_sample
+
 PROJECTIONS = 64
 BLOCK_ROWS = 8192
 #: So many vectors, those with the smallest hashes, give each query a first bound on its distances.
@@ -98,7 +100,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, seed: int = 5) ->
     size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     n, queries, longest, dimensions = rows.agg(F.count("*"), F.count_if(is_query), F.max(size), F.max(F.size("vector"))).first()
     blocks, chunks = -(-n // BLOCK_ROWS) or 1, -(-queries // BLOCK_ROWS) or 1
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()
+    sample = hashed_sample(rows, "vec_id", SAMPLE_ROWS, n).toPandas()
     shared = spark.sparkContext.broadcast((sample.vec_id.to_numpy(), np.array(sample.vector.to_list(), float)))
 
     def best(data: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.text import id_and_text, text_slices
+from postpulse.llm.text import hashed_sample, id_and_text, text_slices
 from postpulse.session import work_dir
 
 SYMBOLS = "#*$%&|<>"
@@ -145,7 +145,7 @@ def calibrate(stats: DataFrame, labels: DataFrame) -> tuple[IsolationForest | No
     without labels of both kinds only the fixed limits reject.
     """
     usable = stats.filter(~base_failed())
-    rows = usable.orderBy(F.xxhash64("doc_id"), "doc_id").select(*STATISTICS).limit(TREES * TREE_ROWS).toPandas()
+    rows = hashed_sample(usable, "doc_id", TREES * TREE_ROWS, usable.count()).select(*STATISTICS).toPandas()
     forest = IsolationForest.fit(inputs(rows)) if len(rows) else None
     quality = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("quality").alias("quality"))
     labelled = scored(usable.join(quality.filter("quality is not null"), "doc_id"), forest)

@@ -36,6 +36,18 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def hashed_sample(rows: DataFrame, id_column: str, size: int, n: int) -> DataFrame:
+    """Of n rows, the ``size`` whose hashed ids are smallest.
+
+    A sorted limit alone takes that many from every task; the bound on the hash leaves about
+    twice ``size`` from all tasks together, however many there are.
+    """
+    hashed = F.xxhash64(id_column)
+    if n > 2 * size:
+        rows = rows.filter(hashed < 2 * size * 2 ** 64 // n - 2 ** 63)
+    return rows.orderBy(hashed, id_column).limit(size)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """The rows of Arrow batches in order, about max_bytes of text at a time, a single longer text alone.
 

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from postpulse.llm import (id_files, language_model, mixing, near_duplicates, nearest_vectors, packing, quality_rules,
                            secret_scan, token_counts, tokenizing, toxicity)
+from postpulse.llm.text import hashed_sample
 from postpulse.session import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -255,6 +256,12 @@ def test_quality_statistics_by_hand():
     assert quality_rules.statistics(None) == (0,) * 8
 
 
+def test_sample_has_the_smallest_hashes(spark):
+    rows = spark.range(20000).withColumnRenamed("id", "doc_id")
+    expected = rows.orderBy(F.xxhash64("doc_id")).limit(500).collect()
+    assert hashed_sample(rows, "doc_id", 500, 20000).collect() == expected
+
+
 def test_quality_rejects_junk(spark, empty):
     # Made-up junk: a sign after every word.
     rows = [(i, prose(i, 90) if i % 6 else " ".join(w + "###" for w in prose(i, 90).split())) for i in range(240)] + [(900, None), (901, "few words")]
