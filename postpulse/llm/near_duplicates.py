@@ -29,10 +29,17 @@ REGISTERS = 256
 #: a million, those that share half in one of eleven.
 BANDS = np.array([np.random.default_rng(band).choice(REGISTERS, 9, replace=False) for band in range(48)])
 MANTISSA_BITS = 10
+#: The buckets in the order in which each register looks for a value: its own, then the others in a fixed random order.
+#: TURNS has for each bucket when each register comes to it.
+CHOICES = np.random.default_rng(7).random((REGISTERS, REGISTERS))
+np.fill_diagonal(CHOICES, -1)
+CHOICES = CHOICES.argsort(axis=1)
+TURNS = np.ascontiguousarray(CHOICES.argsort(axis=1).T.astype(np.uint8))
 #: Two different sets agree in a register by chance about this often.
 CHANCE = 2.0 ** -MANTISSA_BITS / 3
-#: Pairs are confirmed from so far below the limit, five standard errors of the estimate.
-MARGIN = 0.12
+#: Pairs are confirmed from so far below the limit: five standard errors of the estimate, and some more for small sets,
+#: where two shingles in one bucket weigh.
+MARGIN = 0.16
 #: A block of documents compared with another one holds about so many shingles; each document counts as LEAST more.
 BLOCK, LEAST = 400_000, 400
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
@@ -73,7 +80,8 @@ def shingle_sets(texts: list[str | None], size: int) -> tuple[np.ndarray, np.nda
 def registers(shingles: np.ndarray) -> np.ndarray:
     """The HyperMinHash registers of one set that isn't empty.
 
-    A bucket without a shingle takes the value of the next one that has any.
+    A register whose bucket has no shingle takes the value of another bucket, each by an order of its own. So
+    the shingles of a small set have about equal shares of the registers, and the estimate is as close as for a large one.
     """
     hashed = mixed(shingles + FACTORS[2])
     bucket = (hashed >> np.uint64(32)) * np.uint64(REGISTERS) >> np.uint64(32)
@@ -84,8 +92,8 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     fraction, exponent = np.frexp(smallest.astype(float))
     value = (53 - exponent) << MANTISSA_BITS | ((2 * fraction - 1) * (1 << MANTISSA_BITS)).astype(np.int64)
     filled = np.flatnonzero(smallest < 1 << 53)
-    borrowed = filled[np.searchsorted(filled, np.arange(REGISTERS)) % len(filled)]
-    return value[borrowed].astype(np.uint16)
+    source = CHOICES[np.arange(REGISTERS), TURNS[filled].min(axis=0)]
+    return value[source].astype(np.uint16)
 
 
 def banded(signed: DataFrame) -> DataFrame:

@@ -101,7 +101,8 @@ def shingles(text, size):
 def test_near_duplicates_equal_brute_force(spark, empty):
     base = prose(1, 300).split()
     near = [" ".join(base[:i * 9] + ["changed"] + base[i * 9 + 1:]) for i in range(25)]
-    rows = [None, "", " ", "One two", "one TWO", "one two three", *near, near[3], near[3].upper(), *[prose(i, 120) for i in range(5, 15)]]
+    short = [text for n in range(5, 61) for seed in (n, n + 100) for text in (prose(seed, n), f"{prose(seed, n)} added")]
+    rows = [None, "", " ", "One two", "one TWO", "one two three", *near, near[3], near[3].upper(), *[prose(i, 120) for i in range(5, 15)], *short]
     sets, group = [shingles(t, 3) for t in rows], list(range(len(rows)))
     for a in range(len(rows)):
         for b in range(a):
