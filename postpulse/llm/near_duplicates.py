@@ -14,6 +14,7 @@ list of pairs is ever written: first by their registers, then, where these are n
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,9 +26,8 @@ from postpulse.llm.text import id_and_text, lower_word_bytes, text_slices
 from postpulse.session import work_dir
 
 REGISTERS = 256
-#: Each band is a fixed choice of registers. Sets that share 85 per cent agree in one of these bands but for 3 in
-#: a million, those that share half in one of eleven.
-BANDS = np.array([np.random.default_rng(band).choice(REGISTERS, 9, replace=False) for band in range(48)])
+#: Sets exactly at the limit may agree in none of the BANDS bands so often: 2 in 10,000. Sets above it do so less often.
+BANDS, MISSED = 48, 2e-4
 MANTISSA_BITS = 10
 #: The buckets in the order in which each register looks for a value: its own, then the others in a fixed random order.
 #: TURNS has for each bucket when each register comes to it.
@@ -96,16 +96,34 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return value[source].astype(np.uint16)
 
 
-def banded(signed: DataFrame) -> DataFrame:
+def band_places(percent: int) -> np.ndarray:
+    """The registers of each band, a fixed choice: as many a band as find sets that share ``percent`` per cent.
+
+    At 85 per cent these are 9, which miss 1.0 in 10,000 such pairs, at 80 per cent 7, which miss 1.6. All bands draw on the
+    same registers, so the chance is that of each number of equal registers times that of no band within them.
+    """
+    share = percent / 100
+    chances = [math.comb(REGISTERS, n) * share ** n * (1 - share) ** (REGISTERS - n) for n in range(REGISTERS + 1)]
+
+    def missed(width: int) -> float:
+        return sum(c * (1 - math.comb(n, width) / math.comb(REGISTERS, width)) ** BANDS for n, c in enumerate(chances))
+
+    width = next((w for w in range(16, 1, -1) if missed(w) <= MISSED), 1)
+    return np.array([np.random.default_rng(band).choice(REGISTERS, width, replace=False) for band in range(BANDS)])
+
+
+def banded(signed: DataFrame, percent: int) -> DataFrame:
     """doc_id and band, a hash of the registers of each band, from doc_id and registers."""
+    chosen = band_places(percent)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = np.arange(1, BANDS.shape[1] + 1, dtype=np.uint64) * FACTORS[0]
+        places = np.arange(1, chosen.shape[1] + 1, dtype=np.uint64) * FACTORS[0]
         for whole in batches:
             for batch in (whole.slice(i, 2000) for i in range(0, whole.num_rows, 2000)):
                 values = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-                keys = mixed(values[:, BANDS].astype(np.uint64) + places).sum(axis=2, dtype=np.uint64) + np.arange(len(BANDS), dtype=np.uint64)
+                keys = mixed(values[:, chosen].astype(np.uint64) + places).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(batch.column("doc_id").to_numpy(), len(BANDS))), pa.array(mixed(keys).view(np.int64).ravel())], ["doc_id", "band"])
+                    pa.array(np.repeat(batch.column("doc_id").to_numpy(), BANDS)), pa.array(mixed(keys).view(np.int64).ravel())], ["doc_id", "band"])
 
     return signed.select("doc_id", "registers").mapInArrow(cut, "doc_id long, band long")
 
@@ -281,7 +299,7 @@ def find(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> Data
     # Of rows with one id and several texts, each text has a signature; any of them can make a link.
     signed = stored.join(firsts.select(F.col("first").alias("doc_id"), "digest"), ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]).select("doc_id", "n_shingles", "registers").checkpoint()
     texts = id_and_text(docs).dropDuplicates(["doc_id"])
-    bands = banded(signed)
+    bands = banded(signed, percent)
 
     centres = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).filter("a < last").drop("last")
     shared = bands.join(centres, "band").checkpoint()

@@ -116,6 +116,15 @@ def test_near_duplicates_equal_brute_force(spark, empty):
     assert near_duplicates.find(empty, work_dir(spark, "near")).count() == 0
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 95])
+def test_sets_at_the_limit_share_a_band(percent):
+    equal = np.random.default_rng(percent).random((20_000, near_duplicates.REGISTERS)) < percent / 100
+    found = np.zeros(len(equal), bool)
+    for places in near_duplicates.band_places(percent):
+        found |= equal[:, places].all(axis=1)
+    assert (~found).sum() <= 12
+
+
 @pytest.mark.parametrize("block", [400_000, 3_000])
 def test_groups_compared_in_blocks_lose_no_link(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
