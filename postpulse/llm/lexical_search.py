@@ -180,8 +180,12 @@ def candidates(segments_: DataFrame, queries: Queries, k: int | None) -> DataFra
     return segments_.select("ids", "lengths", "width", "slices").mapInArrow(find, "query long, doc_id long, bound double")
 
 
-def exact_scores(docs: DataFrame, pairs: DataFrame, queries: Queries) -> DataFrame:
-    """query, doc_id and score of the given pairs, from the whole texts. A document is read once for all its queries."""
+def exact_scores(docs: DataFrame, pairs: DataFrame, queries: Queries, folder: str) -> DataFrame:
+    """query, doc_id and score of the given pairs, from the whole texts. A document is read once for all its queries.
+
+    The pairs are written to folder first: Spark then knows their size, and moves the texts only if the pairs are too many
+    to send them to all executors.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(queries)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +199,8 @@ def exact_scores(docs: DataFrame, pairs: DataFrame, queries: Queries) -> DataFra
             columns = list(zip(*out)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query", "doc_id", "score"])
 
-    wanted = pairs.groupBy("doc_id").agg(F.collect_set("query").alias("queries"))
+    pairs.groupBy("doc_id").agg(F.collect_set("query").alias("queries")).write.parquet(folder)
+    wanted = docs.sparkSession.read.parquet(folder)
     return id_and_text(docs).join(wanted, "doc_id").mapInArrow(score, "query long, doc_id long, score long").filter("score > 0")
 
 
@@ -230,10 +235,10 @@ def search(docs: DataFrame, queries: DataFrame, folder: str, k: int = 50) -> Dat
             continue
         ask = Queries([r.item_id for r in grouped], [{bytes(t.term): t.weight for t in r.terms} for r in grouped], n, total, [1] * len(grouped))
         promising = first(candidates(made, ask, TRIED * k), TRIED * k, F.desc("bound"), F.col("doc_id"))
-        for query, score in first(exact_scores(docs, promising, ask), k, F.desc("score")).filter(F.col("rank") == k).select("query", "score").collect():
+        tried = exact_scores(docs, promising, ask, f"{folder}/tried-{part}")
+        for query, score in first(tried, k, F.desc("score")).filter(F.col("rank") == k).select("query", "score").collect():
             ask.least[query] = score
-        candidates(made, ask, None).select("query", "doc_id").write.parquet(f"{folder}/candidates-{part}")
-        best = first(exact_scores(docs, spark.read.parquet(f"{folder}/candidates-{part}"), ask), k, F.desc("score"), F.col("doc_id"))
+        best = first(exact_scores(docs, candidates(made, ask, None), ask, f"{folder}/candidates-{part}"), k, F.desc("score"), F.col("doc_id"))
         names = spark.createDataFrame(list(enumerate(ask.ids)), "query long, item_id long")
         best.join(names, "query").select("item_id", "rank", "doc_id", "score").write.parquet(f"{folder}/results/part={part}")
         results.append(part)
