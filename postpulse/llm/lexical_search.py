@@ -34,6 +34,8 @@ BITS_PER_KEY, SLICES_PER_KEY, SMALLEST = 16, 6, 64
 LEVELS = (1, 2, 3, 4, 6, 8, 12, 16, 32, 64)
 #: Queries and documents compared at once.
 QUERIES_AT_ONCE, DOCUMENTS_AT_ONCE = 500, 1024
+#: Text taken apart at once; a worker needs some twenty times as much memory.
+BYTES_AT_ONCE = 2_000_000
 #: For each document wanted, so many with the highest bounds are scored to find what a document must reach.
 TRIED = 2
 #: What rounding may take from a bound, at most.
@@ -94,7 +96,7 @@ def segments(ids: pa.Array, texts: list[str | None]) -> Iterator[pa.RecordBatch]
 def index(docs: DataFrame, folder: str) -> DataFrame:
     """Writes and rereads the segments of all rows that have an id and a term. folder: a new shared one."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, BYTES_AT_ONCE):
             yield from segments(batch.column("doc_id"), batch.column("text").to_pylist())
 
     form = "ids array<long>, lengths array<long>, terms array<binary>, holders array<long>, width long, slices binary"
@@ -190,7 +192,7 @@ def exact_scores(docs: DataFrame, pairs: DataFrame, queries: Queries, folder: st
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = shared.value
-        for batch in text_slices(batches, 4_000_000):
+        for batch in text_slices(batches, BYTES_AT_ONCE):
             out = []
             for doc_id, text, wanted in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "text", "queries"))):
                 counts = Counter(terms(text))
