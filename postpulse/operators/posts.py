@@ -15,19 +15,45 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from postpulse.functions import posts as P
-from postpulse.schema import CORRUPT_COLUMN, WRAPPED
+from postpulse.schema import CORRUPT_COLUMN, ENVELOPE, WRAPPED
 
 # A message body shorter than this many code points cannot be a post
 # (keep-alive newlines, empty bodies).
 MIN_PAYLOAD_LENGTH = 11
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false",
+                 "allowNonNumericNumbers": "false"}
 
-# Members of ``data`` that must be strings. Parsing alone would turn any JSON value into one.
-STRING_MEMBERS = ("id", "text", "author_id", "created_at", "lang", "source")
-_NOT_A_STRING = rf"""[{{,]\s*"({'|'.join(STRING_MEMBERS)})"\s*:\s*[^"n\s]"""
+
+def _string_members(dtype: DataType, leaf: DataType) -> DataType | None:
+    """The type with only its string members, as ``leaf``; None if it has none."""
+    if isinstance(dtype, StringType):
+        return leaf
+    if isinstance(dtype, ArrayType):
+        element = _string_members(dtype.elementType, leaf)
+        return element and ArrayType(element)
+    if isinstance(dtype, StructType):
+        kept = [(f.name, _string_members(f.dataType, leaf)) for f in dtype.fields]
+        return StructType([StructField(name, inner) for name, inner in kept if inner]) or None
+    return None
+
+
+# Members that must be strings: parsing alone would turn any JSON value into one.
+_AS_SENT = _string_members(ENVELOPE, VariantType())
+
+
+def _member_names(dtype: DataType) -> set[str]:
+    if isinstance(dtype, ArrayType):
+        return _member_names(dtype.elementType)
+    if isinstance(dtype, StructType):
+        return set().union(*({f.name} if isinstance(f.dataType, VariantType) else _member_names(f.dataType) for f in dtype.fields))
+    return set()
+
+
+_NOT_A_STRING = rf"""[{{,]\s*"({'|'.join(sorted(_member_names(_AS_SENT)))})"\s*:\s*[^"n\s]"""
 
 
 def is_payload(value: str = "value") -> F.Column:
@@ -39,28 +65,38 @@ def message_payloads(messages: DataFrame) -> DataFrame:
     return messages.where(is_payload()).select("record_id", "value").distinct()
 
 
-def _wrongly_typed(value: F.Column) -> F.Column:
-    """Whether a string member of ``data`` holds something else.
+def _has_other_type(member: Column, dtype: DataType, number_allowed: bool = False) -> Column:
+    """Whether a string member in ``member`` holds anything but a string or null."""
+    if isinstance(dtype, ArrayType):
+        return F.coalesce(F.exists(member, lambda x: _has_other_type(x, dtype.elementType, number_allowed)), F.lit(False))
+    if isinstance(dtype, StructType):
+        inner = [_has_other_type(member[f.name], f.dataType, number_allowed and f.name == "id") for f in dtype.fields]
+        return reduce(Column.__or__, inner)
+    allowed = "STRING|VOID" + ("|BIGINT|DECIMAL.*|DOUBLE" if number_allowed else "")
+    return ~F.coalesce(F.schema_of_variant(member), F.lit("VOID")).rlike(f"^({allowed})$")
+
+
+def _wrongly_typed(value: Column) -> Column:
+    """Whether a member that must be a string holds something else; only a rule's id may be a number.
 
-    Few bodies have such a member anywhere (a rule's id may be a number); only those are looked at again.
+    Few bodies have such a member anywhere; only those are looked at again.
     """
-    body = F.try_parse_json(value)
-    kinds = [F.schema_of_variant(F.try_variant_get(body, f"$.data.{name}", "variant")) for name in STRING_MEMBERS]
-    wrong = [F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False)) for kind in kinds]
-    return F.when(value.rlike(_NOT_A_STRING), reduce(Column.__or__, wrong)).otherwise(False)
+    sent = F.try_variant_get(F.try_parse_json(value), "$", _AS_SENT.simpleString())
+    wrong = _has_other_type(sent["data"], _AS_SENT["data"].dataType) | _has_other_type(sent["matching_rules"], _AS_SENT["matching_rules"].dataType, True)
+    return F.when(value.rlike(_NOT_A_STRING), wrong).otherwise(False)
 
 
 def parse_bodies(messages: DataFrame) -> DataFrame:
     """Adds ``body``: the parsed ``envelope`` and whether the message is ``corrupt``.
 
-    The body is parsed as the only element of a list, so blanks, text after the envelope and a second
-    envelope don't pass. The generator keeps Spark from parsing again for each filter above it.
+    The body is parsed as the only element of a list that the body's length follows, so blanks, text after the
+    envelope and a second envelope don't pass. The generator keeps Spark from parsing again for each filter above it.
     Messages too short to be posts get a null envelope and aren't corrupt.
     """
-    wrapped = F.concat(F.lit('{"m":['), F.col("value"), F.lit("]}"))
+    wrapped = F.concat(F.lit('{"m":['), F.col("value"), F.lit('],"end":'), F.length("value"), F.lit("}"))
     parsed = messages.select("*", F.explode(F.array(F.when(is_payload(), F.from_json(wrapped, WRAPPED, _JSON_OPTIONS)))).alias("_parsed"))
     envelope = F.get(F.col("_parsed.m"), 0)
-    broken = F.col(f"_parsed.{CORRUPT_COLUMN}").isNotNull() | (F.coalesce(F.size("_parsed.m"), F.lit(0)) != 1) | envelope.isNull()
+    broken = F.col(f"_parsed.{CORRUPT_COLUMN}").isNotNull() | ~F.coalesce(F.col("_parsed.end") == F.length("value"), F.lit(False)) | (F.coalesce(F.size("_parsed.m"), F.lit(0)) != 1) | envelope.isNull()
     corrupt = is_payload() & (broken | _wrongly_typed(F.col("value")))
     return parsed.select(*messages.columns, F.struct(envelope.alias("envelope"), corrupt.alias("corrupt")).alias("body"))
 

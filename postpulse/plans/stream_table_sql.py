@@ -45,6 +45,14 @@ _CHECKS = [
     *[_types(f"$.data.{name}", _STRING) for name in ("id", "text", "author_id", "created_at", "lang", "source")],
     _types("$.matching_rules", _ARRAY),
     _each("$.matching_rules[*]", _OBJECT),
+    _each("$.matching_rules[*].id", f"{_STRING}, {_NUMBER}"),
+    _types("$.data.geo.place_id", _STRING),
+    _types("$.data.geo.coordinates.type", _STRING),
+    *[_each(f"$.{path}", _STRING) for path in (
+        "matching_rules[*].tag", "data.referenced_tweets[*].type", "data.referenced_tweets[*].id", "data.entities.hashtags[*].tag", "data.entities.annotations[*].type",
+        "data.entities.annotations[*].normalized_text", "data.entities.mentions[*].username",
+        "data.context_annotations[*].domain.id", "data.context_annotations[*].domain.name",
+        "data.context_annotations[*].domain.description", "data.context_annotations[*].entity.id", "data.context_annotations[*].entity.name")],
     _types("$.data.referenced_tweets", _ARRAY),
     _each("$.data.referenced_tweets[*]", _OBJECT),
     _types("$.data.public_metrics", _OBJECT),

@@ -75,8 +75,9 @@ MATCHING_RULES = ArrayType(_struct(("id", _S), ("tag", _S)))
 # the body corrupt.
 ENVELOPE = _struct(("data", POST_DATA), ("matching_rules", MATCHING_RULES))
 
-# A body as it is parsed: the only element of a list, beside the column for malformed input.
-WRAPPED = _struct(("m", ArrayType(ENVELOPE)), (CORRUPT_COLUMN, _S))
+# A body as it is parsed: the only element of a list, before the body's length, which shows that the list
+# ended where the body did, and beside the column for malformed input.
+WRAPPED = _struct(("m", ArrayType(ENVELOPE)), ("end", _L), (CORRUPT_COLUMN, _S))
 
 # Raw stream records as a consumer receives them.
 MESSAGES = _struct(

@@ -14,6 +14,11 @@ from postpulse.schema import MESSAGES
 
 GOOD = '{"data":{"id":"1","text":"x"},"matching_rules":[{"id":5}]}'
 
+
+def with_data(member: str) -> str:
+    return GOOD.replace('"text"', f'{member},"text"')
+
+
 # Made-up bodies, deliberately corrupted.
 BODIES = {
     GOOD: "post",
@@ -25,6 +30,23 @@ BODIES = {
     GOOD.replace('"x"', '{"a":1}'): "corrupt",
     GOOD.replace('"x"', "null"): "post",
     GOOD.replace('"x"', r'"say \"text\": 5"'): "post",
+    GOOD + "]}": "corrupt",
+    GOOD + "]} more text": "corrupt",
+    GOOD + '],"end":true} more text': "corrupt",
+    with_data('"geo":{"coordinates":{"coordinates":[1.5, -2]}}'): "post",
+    with_data('"geo":{"coordinates":{"coordinates":[NaN, 1]}}'): "corrupt",
+    with_data('"geo":{"coordinates":{"coordinates":["NaN", 1]}}'): "corrupt",
+    with_data('"geo":{"coordinates":{"coordinates":["Infinity", 1]}}'): "corrupt",
+    with_data('"entities":{"hashtags":[{"tag":"a"},{"tag":5}]}'): "corrupt",
+    with_data('"entities":{"hashtags":[{"tag":{"a":1}}]}'): "corrupt",
+    with_data('"entities":{"hashtags":[{"tag":null},{}]}'): "post",
+    with_data('"referenced_tweets":[{"type":7}]'): "corrupt",
+    with_data('"context_annotations":[{"domain":{"name":3}}]'): "corrupt",
+    with_data('"other":{"name":3}'): "post",
+    GOOD.replace("5", '5,"tag":true'): "corrupt",
+    GOOD.replace("5", '{"a":1}'): "corrupt",
+    GOOD.replace("5", "true"): "corrupt",
+    GOOD.replace("5", "1234567890123456789012"): "post",
     '{"data": null}  ': "no_data",
     "short": "short",
 }
