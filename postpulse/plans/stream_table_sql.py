@@ -167,3 +167,23 @@ STREAM_TWEET_ANNOTATIONS = f"{POSTS}{A.mentions(_BATCH)}{A.top_terms('mentions',
 STREAM_TWEET_WORDS = f"{POSTS}{A.words(_BATCH)}{A.top_terms('words', _BATCH)}"
 STREAM_TWEET_POPULARITIES = A.top_posts(_BATCH, POSTS)
 STREAM_TWEET_GEOLOCATIONS = f"SELECT batch_start, lat, long, rule_id FROM ({A.points(_BATCH, POSTS)})"
+
+
+def _totals(table: str, rows: str, amounts: str) -> str:
+    return (f"SELECT '{table}' AS table_name, batch_start, count(*) AS row_count, CAST({amounts} AS BIGINT) AS total "
+            f"FROM ({rows}) GROUP BY batch_start")
+
+
+# Rows and totals of the ten result tables per window.
+PUBLISH_RESULT_TABLES = " UNION ALL ".join([
+    _totals("tweet_types", STREAM_TWEET_TYPES, "sum(tweet_count + retweet_count + quote_count + reply_count)"),
+    _totals("tweet_languages", STREAM_TWEET_LANGUAGES, "sum(en_count + in_count + other_count)"),
+    _totals("tweet_sources", STREAM_TWEET_SOURCES, "sum(web_count + iphone_count + android_count + other_count)"),
+    _totals("tweet_metrics", STREAM_TWEET_METRICS, "sum(retweet_count + reply_count + like_count + quote_count)"),
+    _totals("tweet_hashtags", STREAM_TWEET_HASHTAGS, 'sum("count")'),
+    _totals("tweet_domains", STREAM_TWEET_DOMAINS, 'sum("count")'),
+    _totals("tweet_annotations", STREAM_TWEET_ANNOTATIONS, 'sum("count")'),
+    _totals("tweet_words", STREAM_TWEET_WORDS, 'sum("count")'),
+    _totals("tweet_popularities", STREAM_TWEET_POPULARITIES, "sum(popularity)"),
+    _totals("tweet_geolocations", STREAM_TWEET_GEOLOCATIONS, "NULL"),
+])

@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 from postpulse.plans import analytics
 from postpulse.schema import MESSAGES
 from postpulse.session import work_dir
-from postpulse.sources.streams import read_message_files
+from postpulse.sources.streams import land_messages, read_message_files
 from postpulse.sources.tables import MESSAGE_TABLE, read_messages, read_stop_words, table_path
+from postpulse.streaming.publishing import PublishedTables, published_totals
 from postpulse.streaming.jobs import (
     PREVIEW_TABLE,
     QUARANTINE_TABLE,
@@ -116,6 +117,21 @@ def stream_all_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def publish_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all ten result tables as plain files and return their rows and totals per window.
+
+    The stored stream is worked off in several micro-batches of limited size. Records aren't stored by arrival
+    time, so most windows are touched by more than one of them.
+    """
+    messages = read_messages(spark, tables_dir)
+    folder = work_dir(spark, "published")
+    land_messages(messages, f"{folder}/landing", min(LANDED_FILE_ROWS, -(-messages.count() // MIN_LANDED_FILES) or 1))
+    job = WindowedStreamJob(f"{folder}/job", read_stop_words(spark, tables_dir), sink=PublishedTables(f"{folder}/tables", f"{folder}/journal"))
+    files_at_once = max(1, spark.sparkContext.defaultParallelism // 8)
+    job.run_available(read_message_files(spark, f"{folder}/landing", files_at_once))
+    return published_totals(spark, f"{folder}/tables", list(analytics.ANALYTICS))
+
+
 def stream_client_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to ten (rule, client, count) groups per window, printed each micro-batch."""
     job = run_job(spark, tables_dir, {PREVIEW_TABLE: client_preview}, "client-preview",

@@ -16,32 +16,32 @@ analytics run on the static frames ``foreachBatch`` hands over.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from postpulse.functions import posts as P
 from postpulse.operators import posts as ops
 from postpulse.operators import counters, ranking
 from postpulse.plans import analytics
 from postpulse.schema import MATCHING_RULES, POST_DATA
+from postpulse.streaming.files import remove, together
+from postpulse.streaming.publishing import HOUR_KEY, PublishedTables
 from postpulse.streaming.sinks import EPOCH, WINDOW_KEY, WindowTableSink
 
 BATCH = ("batch_start",)
-HOUR_KEY = "batch_hour"
 
 # How many client groups the console preview shows per window.
 PREVIEW_ROWS = 10
 PREVIEW_TABLE = "tweet_source_preview"
 QUARANTINE_TABLE = "quarantine"
 
-# Result tables written at the same time by one micro-batch.
-MAX_CONCURRENT_WRITES = 8
+# An hour's staged files are merged when so many micro-batches have added to it, and once when the hour is over.
+MERGE_AFTER = 24
 
 Analytic = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -53,6 +53,8 @@ STAGED_INPUT = StructType([
     StructField("matching_rules", MATCHING_RULES),
 ])
 
+QUARANTINED = StructType([*STAGED_INPUT.fields[:2], StructField("value", StringType()), StructField("batch_start", TimestampType())])
+
 
 def _window_keys(df: DataFrame) -> DataFrame:
     start = P.batch_start(F.col("arrived_at"))
@@ -78,14 +80,19 @@ class WindowedStreamJob:
 
     def __init__(self, work_dir: str, stop_words: DataFrame,
                  tables: Mapping[str, Analytic] | None = None,
-                 quarantine: bool = True, print_preview: bool = False):
+                 quarantine: bool = True, print_preview: bool = False,
+                 sink: WindowTableSink | PublishedTables | None = None):
         self.work_dir = work_dir.rstrip("/")
         # A small lookup read in every micro-batch: kept in memory once.
         self.stop_words = stop_words.persist(StorageLevel.MEMORY_AND_DISK)
         self.tables = dict(tables if tables is not None else analytics.ANALYTICS)
         self.quarantine = quarantine
         self.print_preview = print_preview
-        self.sink = WindowTableSink(f"{self.work_dir}/out")
+        self.sink = sink or WindowTableSink(f"{self.work_dir}/out")
+        self.schemas: dict[str, StructType] = {}
+        # Staged folders that this run has written, by hour, and hours merged since they were over.
+        self.staged: dict[int, list[str]] = {}
+        self.over: set[int] = set()
 
     @property
     def staging_path(self) -> str:
@@ -114,16 +121,47 @@ class WindowedStreamJob:
             hours = touched.groupBy(HOUR_KEY).agg(F.min(WINDOW_KEY), F.max(WINDOW_KEY)).collect()
             if hours:
                 self._recompute(spark, touched, hours, epoch)
+                self._merge_staged(spark, [hour for hour, _, _ in hours], epoch)
         finally:
             touched.unpersist()
             staged.unpersist()
 
+    def _merge_staged(self, spark: SparkSession, hours: list[int], epoch: int) -> None:
+        """Keep the number of staged files in proportion to the data, not to the micro-batches.
+
+        The merged rows get a folder of their own before the merged ones go. If the job dies in between, or the epoch is
+        delivered again, some records are staged twice, which changes no result. A late record adds to an hour
+        that is over as to any other. Folders of earlier runs stay as they are.
+        """
+        for hour in hours:
+            folder = f"{self.staging_path}/{HOUR_KEY}={hour}/{EPOCH}={epoch}"
+            self.staged[hour] = [f for f in self.staged.get(hour, []) if f != folder] + [folder]
+        newest = max(self.staged)
+        for hour, folders in self.staged.items():
+            ended = hour < newest and hour not in self.over and hour not in hours
+            if len(folders) >= MERGE_AFTER or (ended and len(folders) > 1):
+                merged = -epoch - 1
+                (spark.read.option("basePath", self.staging_path).parquet(*folders).withColumn(EPOCH, F.lit(merged).cast("bigint"))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(HOUR_KEY, EPOCH).parquet(self.staging_path))
+                for folder in folders:
+                    remove(spark, folder)
+                self.staged[hour] = [f"{self.staging_path}/{HOUR_KEY}={hour}/{EPOCH}={merged}"]
+            if ended:
+                self.over.add(hour)
+
     def _recompute(self, spark: SparkSession, touched: DataFrame, hours: list[Row], epoch: int) -> None:
         """Rewrite every touched window from all staged rows of those windows.
 
         hours: each touched hour with its first and last touched window. Only those hours' folders are
         listed, and files without a window in between are skipped by their statistics.
         """
+        if isinstance(self.sink, PublishedTables):
+            if not self.schemas:
+                self.schemas = {name: result_schema(spark, analytic, self.stop_words) for name, analytic in self.tables.items()}
+                if self.quarantine:
+                    self.schemas[QUARANTINE_TABLE] = QUARANTINED
+            if not self.sink.begin(self.schemas, touched, [hour for hour, _, _ in hours], epoch):
+                return
         between = [(F.col(HOUR_KEY) == hour) & F.col(WINDOW_KEY).between(first, last) for hour, first, last in hours]
         folders = [f"{self.staging_path}/{HOUR_KEY}={hour}" for hour, _, _ in hours]
         rows = (spark.read.option("basePath", self.staging_path).parquet(*folders)
@@ -146,15 +184,11 @@ class WindowedStreamJob:
                     "record_id", "arrived_at", "value", "batch_start", WINDOW_KEY).distinct()
                 self.sink.write_rows(QUARANTINE_TABLE, corrupt, epoch)
 
-            # The tables are independent jobs over the cached rows; submitting
-            # them together lets the scheduler run their small stages side by side.
-            # They inherit the query's job group, so stopping it cancels them.
+            # The tables are independent jobs over the cached rows.
             tasks = [lambda t=t: write(t) for t in self.tables]
             if self.quarantine:
                 tasks.append(write_quarantine)
-            with ThreadPoolExecutor(max_workers=min(len(tasks), MAX_CONCURRENT_WRITES)) as pool:
-                for done in [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]:
-                    done.result()
+            together(spark, tasks)
             self.sink.commit_windows(touched, epoch)
         finally:
             rows.unpersist()
