@@ -77,7 +77,7 @@ _CHECKS = [
 # JSON functions raise on malformed text, so the checks run only on valid JSON.
 VALID_ENVELOPE = "(CASE WHEN json_valid(value) THEN " + " AND ".join(_CHECKS) + " ELSE false END)"
 
-_STRUCTURE = """{"data": {"id": "VARCHAR", "text": "VARCHAR", "lang": "VARCHAR", "source": "VARCHAR",
+_STRUCTURE = """{"data": {"id": "VARCHAR", "text": "VARCHAR", "author_id": "VARCHAR", "lang": "VARCHAR", "source": "VARCHAR",
  "referenced_tweets": [{"type": "VARCHAR"}],
  "public_metrics": {"retweet_count": "BIGINT", "reply_count": "BIGINT", "like_count": "BIGINT", "quote_count": "BIGINT"},
  "geo": {"coordinates": {"coordinates": ["DOUBLE"]}},
@@ -90,12 +90,14 @@ WITH records AS (
     SELECT DISTINCT ON (record_id) record_id, arrived_at, value FROM post_messages
 )"""
 
-POSTS = f"""{RECORDS}, envelopes AS (
+ENVELOPES = f"""{RECORDS}, envelopes AS (
     SELECT record_id, arrived_at,
            CASE WHEN (CASE WHEN length(value) >= 11 THEN {VALID_ENVELOPE} ELSE false END)
                 THEN json_transform(value, '{_STRUCTURE}') END AS e
     FROM records
-), posts AS (
+)"""
+
+POSTS = f"""{ENVELOPES}, posts AS (
     SELECT record_id, arrived_at, e.data AS data, e.matching_rules[1].id AS rule_id,
            time_bucket(INTERVAL 10 SECOND, arrived_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS batch_start,
            date_trunc('hour', timezone('UTC', arrived_at)) AS window_start
@@ -187,3 +189,12 @@ PUBLISH_RESULT_TABLES = " UNION ALL ".join([
     _totals("tweet_popularities", STREAM_TWEET_POPULARITIES, "sum(popularity)"),
     _totals("tweet_geolocations", STREAM_TWEET_GEOLOCATIONS, "NULL"),
 ])
+
+# The archive with the stream's posts added: a record that both hold keeps its archived row.
+ARCHIVE_STREAM = f"""
+WITH archived AS (SELECT DISTINCT ON (record_id) record_id, arrived_at, data, matching_rules FROM post_archive),
+streamed AS ({ENVELOPES} SELECT * FROM envelopes WHERE e.data IS NOT NULL)
+SELECT record_id, arrived_at, data.id AS tweet_id, data.author_id AS author_id, data.text AS text, matching_rules[1].id AS rule_id FROM archived
+UNION ALL
+SELECT record_id, arrived_at, e.data.id, e.data.author_id, e.data.text, e.matching_rules[1].id FROM streamed
+WHERE record_id NOT IN (SELECT record_id FROM archived)"""

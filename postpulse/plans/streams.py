@@ -20,7 +20,9 @@ from postpulse.plans import analytics
 from postpulse.schema import MESSAGES
 from postpulse.session import work_dir
 from postpulse.sources.streams import land_messages, read_message_files
-from postpulse.sources.tables import MESSAGE_TABLE, read_messages, read_stop_words, table_path
+from postpulse.sources.tables import ARCHIVE, MESSAGE_TABLE, read_messages, read_stop_words, table_path
+from postpulse.functions import posts as P
+from postpulse.streaming.archive import DAILY_REPORTS, DailyReports, PostArchive
 from postpulse.streaming.publishing import PublishedTables, published_totals
 from postpulse.streaming.jobs import (
     PREVIEW_TABLE,
@@ -132,6 +134,28 @@ def publish_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published_totals(spark, f"{folder}/tables", list(analytics.ANALYTICS))
 
 
+def archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the post archive, add the stream's posts to it, and return a few fields of all its records."""
+    archive = PostArchive(spark, work_dir(spark, "archive"))
+    archive.create(spark.read.parquet(table_path(tables_dir, ARCHIVE)))
+    archive.add(read_messages(spark, tables_dir))
+    return archive.read().select(
+        "record_id", "arrived_at", F.col("data.id").alias("tweet_id"), F.col("data.author_id").alias("author_id"),
+        F.col("data.text").alias("text"), P.first_rule_id().alias("rule_id"))
+
+
+def refresh_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the daily reports of the archive, add the stream's posts, update the days that got any, and sum up the tables."""
+    folder = work_dir(spark, "daily")
+    archive = PostArchive(spark, f"{folder}/archive")
+    archive.create(spark.read.parquet(table_path(tables_dir, ARCHIVE)))
+    reports = DailyReports(archive, read_stop_words(spark, tables_dir), f"{folder}/reports")
+    reports.refresh()
+    archive.add(read_messages(spark, tables_dir))
+    reports.refresh()
+    return published_totals(spark, reports.root, list(DAILY_REPORTS), "day", "day")
+
+
 def stream_client_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to ten (rule, client, count) groups per window, printed each micro-batch."""
     job = run_job(spark, tables_dir, {PREVIEW_TABLE: client_preview}, "client-preview",

@@ -109,18 +109,16 @@ class PublishedTables:
         return spark.read.schema(schema).parquet(path)
 
 
-def published_totals(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
-    """table_name, batch_start, row_count and total of counts or popularity, from the plain files of each table."""
-    parts = [spark.createDataFrame([], "table_name string, batch_start timestamp, row_count long, total long")]
+def published_totals(spark: SparkSession, root: str, tables: list[str], by: str = "batch_start", partition: str = HOUR_KEY) -> DataFrame:
+    """table_name, ``by``, row_count and total of counts or popularity, from the plain files of each table."""
+    kind = "date" if by == "day" else "timestamp"
+    result = spark.createDataFrame([], f"table_name string, {by} {kind}, row_count long, total long")
     for table in tables:
-        if not exists(spark, f"{root}/{table}/{HOUR_KEY}=*"):
+        if not exists(spark, f"{root}/{table}/{partition}=*"):
             continue
         rows = spark.read.parquet(f"{root}/{table}")
         amounts = [F.col(c) for c in rows.columns if c.endswith("count") or c == "popularity"]
         total = F.sum(sum(amounts[1:], amounts[0])) if amounts else F.lit(None)
-        parts.append(rows.groupBy("batch_start").agg(F.count("*").alias("row_count"), total.cast("bigint").alias("total"))
-                     .select(F.lit(table).alias("table_name"), "batch_start", "row_count", "total"))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
+        result = result.unionByName(rows.groupBy(by).agg(F.count("*").alias("row_count"), total.cast("bigint").alias("total"))
+                                    .select(F.lit(table).alias("table_name"), by, "row_count", "total"))
     return result
