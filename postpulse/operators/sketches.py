@@ -21,6 +21,8 @@ DISTINCT_RSD = 0.01
 
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+#: Pairs that a frequent-items sketch counts, and those it hands over for the final ranking.
+TRACKED_PAIRS, RANKED_PAIRS = 20_000, 5_000
 QUANTILES = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
 
 
@@ -46,12 +48,20 @@ def approx_popularity_quantiles(posts: DataFrame, accuracy: int = QUANTILE_ACCUR
 
 
 def approx_top_hashtags(posts: DataFrame, by: Sequence[str], k: int = ranking.TOP_TERMS) -> DataFrame:
-    """Most used (hashtag, rule) pairs per scope with post counts.
+    """Most used (hashtag, rule) pairs per scope with estimated post counts.
 
-    The counts come from the exact partial-then-final aggregate, so every
-    estimate has zero error and every pair above any share of the scope's
-    posts is kept while it is among the k largest.
+    Each task sums its posts up in a frequent-items sketch of fixed size, and only sketches are shuffled and merged. Counts are exact
+    while a scope has fewer than about TRACKED_PAIRS pairs; beyond that, an estimate is off by at most some 3.5 / TRACKED_PAIRS
+    of the scope's tags.
     """
-    counts = ranking.count_terms(terms.hashtags(posts, by), by)
+    pairs = terms.hashtags(posts, by)
+    # The sketch takes no structs: the rule id's length tells where it ends and the name begins.
+    pair = F.concat(F.length("rule_id").cast("string"), F.lit(":"), "rule_id", "name").alias("pair")
+    sketch = F.expr(f"approx_top_k(pair, {RANKED_PAIRS}, {TRACKED_PAIRS})")
+    top = pairs.select(*by, pair).groupBy(*by).agg(sketch.alias("top")).select(*by, F.explode("top").alias("top"))
+    digits = F.substring_index("top.item", ":", 1)
+    start, size = F.length(digits) + 2, digits.cast("int")
+    counts = top.select(*by, F.substring(F.col("top.item"), start, size).alias("rule_id"),
+                        F.substring(F.col("top.item"), start + size, F.length("top.item")).alias("name"), F.col("top.count").alias("count"))
     ranked = ranking.top_terms(counts, by, k, keep_pipe_terms=True)
     return ranked.select(*by, "name", "rule_id", "count")

@@ -16,7 +16,7 @@ from postpulse.schema import MESSAGES
 OFFSET_BITS = 40
 
 # What one micro-batch takes at most unless told otherwise, so that a backlog comes in several.
-MAX_BYTES_PER_TRIGGER, MAX_RECORDS_PER_TRIGGER = "4g", 5_000_000
+MAX_BYTES_PER_TRIGGER, MAX_RECORDS_PER_TRIGGER = 4 * 1024 ** 3, 5_000_000
 
 
 def stream_path(path: str) -> str:
@@ -33,7 +33,7 @@ def stream_path(path: str) -> str:
 
 
 def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                       max_bytes_per_trigger: str = MAX_BYTES_PER_TRIGGER) -> DataFrame:
+                       max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
     """Landed message files (Parquet) as a stream, with the explicit record schema.
 
     A micro-batch takes so many files, or files of so many bytes together; one larger file is taken alone.
@@ -42,7 +42,7 @@ def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: in
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(stream_path(path))
 
 

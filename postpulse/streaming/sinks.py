@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
+
+from postpulse.streaming.files import exists
 
 WINDOW_KEY = "batch_key"
 EPOCH = "epoch"
@@ -48,12 +49,10 @@ class WindowTableSink:
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         """The current rows of a table: per window, those of its latest epoch."""
-        empty = spark.createDataFrame([], schema)
-        try:
-            windows = spark.read.parquet(self.windows_path)
-            rows = spark.read.parquet(self.table_path(table))
-        except AnalysisException:
-            return empty
+        if not all(exists(spark, f"{path}/{EPOCH}=*") for path in (self.windows_path, self.table_path(table))):
+            return spark.createDataFrame([], schema)
+        windows = spark.read.parquet(self.windows_path)
+        rows = spark.read.parquet(self.table_path(table))
         latest = windows.groupBy(WINDOW_KEY).agg(F.max(EPOCH).alias(EPOCH))
         current = rows.join(latest, [WINDOW_KEY, EPOCH], "left_semi")
         return current.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

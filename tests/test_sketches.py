@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import duckdb
+from pyspark.sql import functions as F
 
+from postpulse.operators import sketches
 from postpulse.plans import archive, archive_sql
 
 
@@ -59,3 +61,18 @@ def test_top_hashtags_estimates_cover_heavy_pairs(spark, tables_dir):
     for key, c in truth.items():
         if c > 0.02 * posts_per_day[key[0]]:
             assert key in got
+
+
+def test_top_hashtags_of_more_pairs_than_the_sketch_counts(spark, monkeypatch):
+    """A third of all posts has one tag; 30,000 other tags meet a sketch of a tenth of that size."""
+    monkeypatch.setattr(sketches, "TRACKED_PAIRS", 3_000)
+    monkeypatch.setattr(sketches, "RANKED_PAIRS", 1_000)
+    n = 40_000
+    number = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 20 == 1, 1).otherwise(F.col("id") % 30_000)
+    tag = F.struct(F.concat(F.lit("3:tag"), number).alias("tag"))
+    data = F.struct(F.struct(F.array(tag).alias("hashtags")).alias("entities"))
+    posts = spark.range(n).select(F.col("id").alias("record_id"), F.lit("r:1").alias("rule_id"), data.alias("data"))
+    truth = dict(posts.groupBy("data.entities.hashtags").count().select(F.col("hashtags")[0]["tag"], "count").collect())
+    got = {r.name: r["count"] for r in sketches.approx_top_hashtags(posts.withColumn("day", F.lit(1)), ("day",)).collect()}
+    assert len(got) <= 100 and {r for r, c in truth.items() if c > 0.02 * n} <= set(got)
+    assert all(abs(count - truth[name]) <= 0.01 * n for name, count in got.items())
