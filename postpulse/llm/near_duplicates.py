@@ -42,6 +42,8 @@ CHANCE = 2.0 ** -MANTISSA_BITS / 3
 MARGIN = 0.16
 #: A block of documents compared with another one holds about so many shingles; each document counts as LEAST more.
 BLOCK, LEAST = 400_000, 400
+#: Text taken apart at once; a worker needs some thirty times as much memory.
+BYTES_AT_ONCE = 2_000_000
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
 
@@ -131,7 +133,7 @@ def banded(signed: DataFrame, percent: int) -> DataFrame:
 def signatures(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, a digest of the set (null if it is empty) and the registers of every row."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, BYTES_AT_ONCE):
             shingles, counts = shingle_sets(batch.column("text").to_pylist(), size)
             sets = np.split(shingles, np.cumsum(counts)[:-1])
             yield pa.RecordBatch.from_arrays([
@@ -145,7 +147,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 def shingles_of(texts: DataFrame, size: int) -> DataFrame:
     """doc_id and value, the set of shingle hashes of each text."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, BYTES_AT_ONCE):
             shingles, counts = shingle_sets(batch.column("text").to_pylist(), size)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s.tobytes() for s in np.split(shingles, np.cumsum(counts)[:-1])], pa.binary())], ["doc_id", "value"])
 
@@ -255,11 +257,12 @@ def similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, pe
     return joined(near, texts.join(ids, "doc_id"), "text").mapInArrow(confirmed, "a long, b long")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, folder: str) -> DataFrame:
     """doc_id and component_id, the smallest id it is linked with over any number of links (a, b).
 
     In turn, every node hands its smallest neighbour to the larger and to the smaller ones, until each
-    component is a star around its smallest id. Ids without a link are left out.
+    component is a star around its smallest id. Ids without a link are left out. Each round is written to the shared
+    folder, in place of the last but one.
     """
     def stars(edges: DataFrame, larger: bool) -> DataFrame:
         """edges: u > v. Joins each node's neighbours on the given side to its smallest one."""
@@ -272,11 +275,17 @@ def components(links: DataFrame) -> DataFrame:
             moved = moved.union(least.select("u", F.col("m").alias("v")))
         return moved.filter("u > v").distinct()
 
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u > v").distinct().checkpoint()
+    def written(edges: DataFrame, number: int) -> DataFrame:
+        path = f"{folder}/{number % 2}"
+        edges.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        return links.sparkSession.read.parquet(path)
+
+    edges = written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u > v").distinct(), 0)
     total = lambda df: tuple(df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
-    before, now = None, total(edges)
+    before, now, number = None, total(edges), 0
     while now != before:
-        edges = stars(stars(edges, larger=True), larger=False).checkpoint()
+        number += 1
+        edges = written(stars(stars(edges, larger=True), larger=False), number)
         before, now = now, total(edges)
     return edges.groupBy(F.col("u").alias("doc_id")).agg(F.min("v").alias("component_id"))
 
@@ -306,18 +315,18 @@ def find(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> Data
     pairs = shared.select("a", F.col("doc_id").alias("b")).filter("a < b").distinct()
     links = similar(pairs, signed, texts, size, percent).checkpoint()
 
-    linked = components(links)
+    linked = components(links, f"{folder}-linked")
     grouped = shared.select(F.col("band").alias("group"), "doc_id").join(linked, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     apart = grouped.groupBy("group").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("ids"))
     # Many bands hold the same documents; one of them is enough.
     once = apart.filter("low < high and n > 2").groupBy("n", "ids").agg(F.min("group").alias("group")).select("group")
     left = grouped.join(once, "group").join(signed.select("doc_id", "n_shingles"), "doc_id").checkpoint()
-    near = components(connections(left, signed.select("doc_id", F.col("registers").alias("value")), alike_registers(percent)))
+    near = components(connections(left, signed.select("doc_id", F.col("registers").alias("value")), alike_registers(percent)), f"{folder}-near")
     near = near.withColumnRenamed("component_id", "group").checkpoint()
     sets = shingles_of(texts.join(near.select("doc_id"), "doc_id"), size)
     more = connections(near.join(left.select("doc_id", "component_id", "n_shingles").distinct(), "doc_id"), sets, alike_sets(percent)).checkpoint()
 
-    joined = components(linked.toDF("a", "b").union(more)).withColumnRenamed("doc_id", "first")
+    joined = components(linked.toDF("a", "b").union(more), f"{folder}-joined").withColumnRenamed("doc_id", "first")
     component = F.coalesce("component_id", "first", "doc_id")
     return members.join(joined, "first", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

@@ -144,7 +144,7 @@ def test_groups_compared_in_blocks_lose_no_link(spark, monkeypatch, block):
     values = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sets)], "doc_id long, value binary")
     edges = near_duplicates.connections(members, values, near_duplicates.alike_sets(80))
     known = spark.createDataFrame([(i, 0) for i in range(1, 20)], "a long, b long")
-    found = dict(near_duplicates.components(edges.union(known)).collect())
+    found = dict(near_duplicates.components(edges.union(known), work_dir(spark, "components")).collect())
     assert [found.get(i, i) for i in range(60)] == expected
 
 
