@@ -34,6 +34,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 6)
 #: The classifier is fitted on at most so many labelled rows of each class.
 MAX_ROWS = 8_000
+#: Texts whose features are counted together.
+ROWS_AT_ONCE = 500
 MIN_ROWS, MIN_Z = 4, 3.0
 TOXIC_FROM = 0.7
 
@@ -144,9 +146,14 @@ def train(labelled: DataFrame) -> Classifier | None:
     for i, w in enumerate(distinct):
         own = [index.setdefault(f, len(index)) for f in features({w})]
         of_word[i, :len(own)] = own
-    held = (row[:, None] * len(index) + of_word[word])[of_word[word] >= 0]
-    held = np.unique(held)
-    p, q = (np.bincount(held[label[held // len(index)] == kind] % len(index), minlength=len(index)) for kind in (1, 0))
+    # Some rows at a time: a feature counts once per text, whatever the number of words that have it.
+    p, q = np.zeros(len(index)), np.zeros(len(index))
+    for start in range(0, len(label), ROWS_AT_ONCE):
+        first, last = np.searchsorted(row, [start, start + ROWS_AT_ONCE])
+        numbers = of_word[word[first:last]]
+        held = np.unique((row[first:last, None] * len(index) + numbers)[numbers >= 0])
+        for count, kind in ((p, 1), (q, 0)):
+            count += np.bincount(held[label[held // len(index)] == kind] % len(index), minlength=len(index))
     pooled = (p + q + 1) / (n + m + 2)
     z = (p / n - q / m) / np.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m))
     chosen = np.append((p + q >= MIN_ROWS) & (z > MIN_Z), False)
@@ -155,6 +162,7 @@ def train(labelled: DataFrame) -> Classifier | None:
     kept = [set() for _ in label]
     for r, w in zip(row[useful[word]].tolist(), word[useful[word]].tolist()):
         kept[r].add(distinct[w])
+    del table, lists, coded, row, word
     # Sorted, so that the weights don't depend on the order in which rows arrive.
     rows = sorted(zip(kept, label.tolist()), key=lambda r: (r[1], sorted(r[0])))
     return fit(rows, list(dict.fromkeys([*names, *SWAP])))
