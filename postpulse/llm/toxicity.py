@@ -9,7 +9,7 @@ group, which toxic texts may hold more often, from raising the score.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,7 +85,7 @@ class Ones:
         return self._added(values[self.row], 1)
 
 
-def fit(rows: list[tuple[set[str], int]], names: list[str], ridge: float = 2e-3, fairness: float = 1.0, steps: int = 400) -> Classifier:
+def fit(rows: list[tuple[Collection[str], int]], names: list[str], ridge: float = 2e-3, fairness: float = 1.0, steps: int = 400) -> Classifier:
     """Fits by gradient descent. rows: words of a text and its label, 0 or 1.
 
     Every row counts so that both classes weigh the same. A text without identity terms has no
@@ -93,9 +93,9 @@ def fit(rows: list[tuple[set[str], int]], names: list[str], ridge: float = 2e-3,
     """
     index = {f: i for i, f in enumerate(names)}
     label = np.array([y for _, y in rows], float)
-    found = [[index[f] for f in features(words) if f in index] for words, _ in rows]
+    found = [[index[f] for f in features(set(words)) if f in index] for words, _ in rows]
     x = Ones(found, len(names))
-    swapped = [i for i, (words, _) in enumerate(rows) if words & SWAP.keys()]
+    swapped = [i for i, (words, _) in enumerate(rows) if not SWAP.keys().isdisjoint(words)]
     before = Ones([found[i] for i in swapped], len(names))
     after = Ones([[index[f] for f in features({SWAP.get(w, w) for w in rows[i][0]}) if f in index] for i in swapped], len(names))
     share = np.where(label == 1, 0.5 / max(label.sum(), 1), 0.5 / max((1 - label).sum(), 1))
@@ -159,9 +159,9 @@ def train(labelled: DataFrame) -> Classifier | None:
     chosen = np.append((p + q >= MIN_ROWS) & (z > MIN_Z), False)
     names = sorted(f for f, i in index.items() if chosen[i])
     useful = chosen[of_word].any(axis=1) | np.isin(distinct, list(SWAP))
-    kept = [set() for _ in label]
+    kept: list[list[str]] = [[] for _ in label]
     for r, w in zip(row[useful[word]].tolist(), word[useful[word]].tolist()):
-        kept[r].add(distinct[w])
+        kept[r].append(distinct[w])
     del table, lists, coded, row, word
     # Sorted, so that the weights don't depend on the order in which rows arrive.
     rows = sorted(zip(kept, label.tolist()), key=lambda r: (r[1], sorted(r[0])))
