@@ -29,7 +29,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.text import id_and_text, text_slices
-from postpulse.llm.tokenizing import WordwiseTokenizer, tokenizer_path
+from postpulse.llm.tokenizing import shared_tokenizer, tokenizer_path
 from postpulse.session import work_dir
 
 BLOCK_IDS = 2048
@@ -259,7 +259,7 @@ def write_id_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) ->
     order among themselves; null ids come first. An empty table gives an empty folder of frames.
     """
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordwiseTokenizer(tokenizer)
+        words = shared_tokenizer(tokenizer)
         part = TaskContext.get().partitionId()
         end = end_id.to_bytes(4, "little")
         doc_ids, ids, size, before, number = [], [], 0, 0, 0

@@ -2,14 +2,16 @@
 
 How many pieces there are of each length is all that matters for the number of sequences. So the
 lengths are packed, not the documents: a linear program over the ways to fill one sequence (configurations) says how
-often to use each. It is solved by multiplicative weights: every length has a price, a knapsack finds
-the configuration worth most, and the prices of the lengths it holds fall. The result is rounded down
-and whatever remains is filled greedily. Then every piece looks up its place by its length and its rank among its equals.
+often to use each. It is solved by multiplicative weights: every length has a price, a knapsack finds the configurations worth
+most, and the prices of the lengths they hold fall. One table of the knapsack gives the best configuration around each
+length, so all lengths advance together. Uses are whole numbers and never exceed the pieces left; the few pieces that the program can't
+place are filled in greedily. Then every piece looks up its place by its length and its rank among its equals.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,37 +21,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.text import id_and_text, text_slices
-from postpulse.llm.tokenizing import WordwiseTokenizer, tokenizer_path
+from postpulse.llm.tokenizing import shared_tokenizer, tokenizer_path
 from postpulse.session import work_dir
 
-#: Knapsacks to solve, and the share of the program's solution that is used as it is. The rest of the
-#: pieces, of all lengths, make up for what rounding has left over.
-ROUNDS, USED_SHARE = 300, 0.9
+#: How fast the price of a length falls as its pieces are placed, and how much more the longest lengths are worth for their size.
+#: Both are smaller than the worth of one free place, so that they only choose among equally full configurations.
+PRICE_FALL, LONG_PREMIUM = 1e-4, 1e-4
 
 
-def best_configuration(value: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The lengths, with repeats, that fit into len(counts) - 1 and are worth most in total."""
-    size = len(counts) - 1
-    lengths = np.flatnonzero(counts)
-    worth = value[lengths]
+def knapsack(worth: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, list[int]]:
+    """For each room up to ``size``: the most that lengths, with repeats, can be worth in it, and one of those lengths (or 0)."""
     best, choice = np.zeros(size + 1), np.zeros(size + 1, np.int64)
     ends = np.searchsorted(lengths, np.arange(size + 1), side="right")
     for room in range(int(lengths[0]), size + 1):
-        fits = ends[room]
-        gain = worth[:fits] + best[room - lengths[:fits]]
+        gain = worth[:ends[room]] + best[room - lengths[:ends[room]]]
         at = gain.argmax()
-        if gain[at] > best[room - 1]:
-            best[room], choice[room] = gain[at], lengths[at]
-        else:
-            best[room] = best[room - 1]
-    room, found = size, []
-    while room > 0:
-        if choice[room]:
-            found.append(choice[room])
-            room -= choice[room]
-        else:
-            room -= 1
-    return np.array(found)
+        best[room], choice[room] = gain[at], lengths[at]
+    return best, choice.tolist()
 
 
 def fullest(counts: np.ndarray) -> list[int]:
@@ -62,36 +50,45 @@ def fullest(counts: np.ndarray) -> list[int]:
     return found
 
 
-def configurations(counts: np.ndarray, rounds: int = ROUNDS) -> list[tuple[int, list[int]]]:
+def program(counts: np.ndarray) -> tuple[list[tuple[int, list[int]]], np.ndarray]:
+    """Configurations with their numbers of uses, and how many pieces of each length they leave.
+
+    Each round uses every configuration that is worth the most, give or take one free place, as often as pieces are left for it. It ends
+    when no such configuration can be used once more.
+    """
+    size, left, found = len(counts) - 1, counts.tolist(), []
+    share = np.arange(size + 1) / size
+    fallen = np.zeros(size + 1)
+    while lengths := [n for n, many in enumerate(left) if many]:
+        at = np.array(lengths)
+        price = (share * (1 + LONG_PREMIUM * share) * np.exp(fallen - fallen[at].max()))[at]
+        best, choice = knapsack(price, at, size)
+        worth = price + best[size - at]
+        before = np.array(left)
+        for length in at[worth >= worth.max() - 1 / size][::-1].tolist():
+            config, room = Counter([length]), size - length
+            while room and choice[room]:
+                config[choice[room]] += 1
+                room -= choice[room]
+            times = min(left[n] // held for n, held in config.items())
+            if times:
+                found.append((times, list(config.elements())))
+                for n, held in config.items():
+                    left[n] -= times * held
+        placed = before - left
+        if not placed.any():
+            break
+        fallen -= PRICE_FALL * placed / np.maximum(before, 1)
+    return found, np.array(left)
+
+
+def configurations(counts: np.ndarray) -> list[tuple[int, list[int]]]:
     """How often to use which configuration so that they hold exactly ``counts`` pieces of each length.
 
-    counts[n] is the number of pieces of length n, up to the length of a sequence. The work depends on that length and not
+    counts[n] is the number of pieces of length n, up to the length of a sequence. The work depends on that length and hardly
     on the number of pieces.
     """
-    left, found = counts.copy(), []
-    full = int(left[-1])
-    if full:
-        found.append((full, [len(counts) - 1]))
-        left[-1] = 0
-    if left.any() and rounds:
-        columns: dict[tuple[int, ...], int] = {}
-        log_price = np.zeros(len(left))
-        for _ in range(rounds):
-            price = np.where(left > 0, np.exp(log_price - log_price.max()), 0)
-            config = best_configuration(price / np.maximum(left, 1) * left.max(), left)
-            held = np.bincount(config, minlength=len(left)) / np.maximum(left, 1)
-            log_price -= 0.5 * held / held.max()
-            key = tuple(sorted(config.tolist(), reverse=True))
-            columns[key] = columns.get(key, 0) + 1
-        covered = sum(n * np.bincount(key, minlength=len(left)) for key, n in columns.items())
-        scale = np.median((left / np.maximum(covered, 1e-9))[left > 0])
-        for key, n in sorted(columns.items(), key=lambda kv: (-sum(kv[0]), -kv[1], kv[0])):
-            held = np.bincount(key, minlength=len(left))
-            used = held > 0
-            times = int(min(USED_SHARE * n * scale, (left[used] // held[used]).min()))
-            if times and sum(key) == len(counts) - 1:
-                found.append((times, list(key)))
-                left = left - times * held
+    found, left = program(counts)
     while left.any():
         config = fullest(left)
         held = np.bincount(config, minlength=len(left))
@@ -125,9 +122,9 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataFrame
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "rank"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end, seen = WordwiseTokenizer(tokenizer), end_id.to_bytes(4, "little"), np.zeros(size + 1, np.int64)
+        words, end, seen = shared_tokenizer(tokenizer), end_id.to_bytes(4, "little"), np.zeros(size + 1, np.int64)
         part = TaskContext.get().partitionId()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, 2_000_000):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text").to_pylist())):
                 ids += end

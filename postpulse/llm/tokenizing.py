@@ -12,9 +12,12 @@ import os
 import re
 from array import array
 from collections.abc import Iterable
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
+#: What a remembered piece takes besides its own characters and ids.
+ENTRY_BYTES = 150
 NEIGHBOURING_SPACE = re.compile(r"\s\s|\x00")
 
 
@@ -26,14 +29,14 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class WordwiseTokenizer:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
-    max_words bounds the memory of remembered pieces; at that size they are forgotten and
+    max_bytes bounds the memory of remembered pieces; beyond it they are forgotten and
     encoded anew when they come up again.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_bytes: int = 64_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_file(path)
-        self.max_words = max_words
+        self.max_bytes, self.held = max_bytes, 0
         self.known: dict[str, bytes] = {}
         whole = self._encode(["a b"])[0]
         self.drops_space = whole == b"".join(self._encode(["a", "b"]))
@@ -55,9 +58,18 @@ class WordwiseTokenizer:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; none for null."""
         cut = [self.pieces(t) if t else [] for t in texts]
-        if len(self.known) > self.max_words:
-            self.known = {}
         new = list(set().union(*cut).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
+        encoded = self._encode(new)
+        self.known.update(zip(new, encoded))
+        self.held += sum(map(len, new)) + sum(map(len, encoded)) + ENTRY_BYTES * len(new)
         known = self.known.__getitem__
-        return [b"".join(map(known, pieces)) for pieces in cut]
+        ids = [b"".join(map(known, pieces)) for pieces in cut]
+        if self.held > self.max_bytes:
+            self.known, self.held = {}, 0
+        return ids
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> WordwiseTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, so that later tasks find the words of earlier ones."""
+    return WordwiseTokenizer(path)

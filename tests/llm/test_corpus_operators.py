@@ -56,7 +56,7 @@ def library_ids(name, texts):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_wordwise_ids_equal_the_librarys(texts, name):
-    encoded = tokenizing.WordwiseTokenizer(tokenizing.tokenizer_path(name), max_words=50)
+    encoded = tokenizing.WordwiseTokenizer(tokenizing.tokenizer_path(name), max_bytes=9000)
     ids = [np.frombuffer(b, "<u4").tolist() for t in texts for b in encoded.encode([t])]
     assert ids == library_ids(name, texts)
 
@@ -254,11 +254,25 @@ def test_packing(spark, docs, empty, texts):
     assert packing.pack(empty, work_dir(spark, "pack"), tokenizing.tokenizer_path("byte_bpe_50k.json"), 0).count() == 0
 
 
-def test_configurations_hold_every_piece():
-    counts = np.bincount(np.clip(np.random.default_rng(0).lognormal(3, 1, 20000).astype(int), 1, 128), minlength=129)
-    found = packing.configurations(counts, rounds=40)
-    assert (sum(n * np.bincount(c, minlength=129) for n, c in found) == counts).all()
-    assert sum(n for n, _ in found) <= 1.01 * (counts * np.arange(129)).sum() / 128 + 1
+def greedy_alone(left: np.ndarray) -> int:
+    sequences = 0
+    while left.any():
+        held = np.bincount(packing.fullest(left), minlength=len(left))
+        times = int((left[held > 0] // held[held > 0]).min())
+        sequences, left = sequences + times, left - times * held
+    return sequences
+
+
+@pytest.mark.parametrize("lengths, placed", [
+    (np.random.default_rng(0).lognormal(3, 1, 20000), 0.9), (np.repeat(np.arange(1, 129), 50), 0.99),
+    (np.random.default_rng(1).integers(44, 94, 5000), 0.5), ([50, 31] * 700, 0.4), ([128] * 3, 1), ([], 0)])
+def test_program_packs_most_pieces_and_no_worse_than_greedily(lengths, placed):
+    counts = np.bincount(np.clip(np.array(lengths, int), 1, 128), minlength=129)
+    found = packing.configurations(counts)
+    assert (sum((n * np.bincount(c, minlength=129) for n, c in found), np.zeros(129, int)) == counts).all()
+    assert all(sum(c) <= 128 for _, c in found)
+    assert sum(n for n, _ in found) <= greedy_alone(counts)
+    assert packing.program(counts)[1].sum() <= (1 - placed) * counts.sum()
 
 
 def test_quality_statistics_by_hand():
