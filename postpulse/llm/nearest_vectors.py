@@ -3,8 +3,8 @@
 An extra component gives all vectors one length, after which the largest inner product is the smallest
 distance. Each of PROJECTIONS random lines has the vectors' places on it in a sorted array. A query
 looks at a window around its own place on every line and counts how many windows each vector lies in: a near
-one is in most. Vectors with enough such collisions are compared exactly. The windows widen together until
-they are sure to hold whatever is nearer than the nearest ones found, so no index is built for any one width.
+one is in most. Vectors with enough such collisions are compared exactly. The windows start narrow, where only close vectors
+collide, and widen together until they are as wide as the distance of the nearest ones found, so no index is built for any one width.
 
 Vectors and queries are dealt into blocks, and each pair of blocks is a task of bounded size.
 """
@@ -24,7 +24,8 @@ BLOCK_ROWS = 8192
 SAMPLE_ROWS = 4096
 #: A vector at the distance searched lies in a window with this chance; so many standard errors less still count.
 INSIDE, SLACK = 0.6827, 1.6
-WIDENING = 1.5
+#: The first windows are so much narrower than a query's first bound, and all widen by this factor.
+WIDENING = 2
 
 
 class Block:
@@ -34,11 +35,21 @@ class Block:
         self.ids, self.vectors = ids, vectors
         extra = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
         places = lines @ np.column_stack([vectors, extra]).T
-        self.order = np.argsort(places, axis=1)
-        self.places = np.take_along_axis(places, self.order, axis=1)
+        order = np.argsort(places, axis=1)
+        self.places = np.take_along_axis(places, order, axis=1)
+        #: Where each vector stands in each sorted array.
+        self.ranks = np.empty(order.shape, np.uint16)
+        np.put_along_axis(self.ranks, order, np.arange(len(ids), dtype=np.uint16)[None], axis=1)
         self.longest, self.lines = longest, lines
         self.room = np.empty_like(vectors)
 
+    def collisions(self, centre: np.ndarray, radius: float) -> np.ndarray:
+        """In how many of the windows of this half width each vector lies."""
+        ends = np.array([places.searchsorted((c - radius, c + radius)) for places, c in zip(self.places, centre)]).astype(np.uint16)
+        first, last = ends[:, :1], ends[:, 1:]
+        # Ranks below the first wrap around to large numbers, so one comparison checks both ends.
+        return (self.ranks - first < last - first).view(np.uint8).sum(axis=0, dtype=np.uint8)
+
     def nearest(self, query_id: int, query: np.ndarray, k: int, radius: float, reach: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the k best but the query itself.
 
@@ -48,13 +59,9 @@ class Block:
         centre = self.lines[:, :-1] @ stretched
         done = self.ids == query_id
         found = np.zeros(0, np.int64), np.zeros(0)
+        least = PROJECTIONS * INSIDE - SLACK * np.sqrt(PROJECTIONS * INSIDE * (1 - INSIDE))
         while True:
-            hits = np.zeros(len(self.ids), np.uint8)
-            for order, places, c in zip(self.order, self.places, centre):
-                first, last = places.searchsorted((c - radius, c + radius))
-                hits[order[first:last]] += 1
-            least = PROJECTIONS * INSIDE - SLACK * np.sqrt(PROJECTIONS * INSIDE * (1 - INSIDE))
-            new = np.flatnonzero((hits >= least) & ~done)
+            new = np.flatnonzero((self.collisions(centre, radius) >= least) & ~done)
             done[new] = True
             # A quick product picks those worth the exact one, whose result is the same for equal vectors.
             quick = np.take(self.vectors, new, axis=0, out=self.room[:len(new)], mode="clip") @ query
@@ -113,7 +120,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, seed: int = 5) ->
                 known = (sample_vectors @ query)[sample_ids != query_id]
                 bound = np.partition(known, -k)[-k] if len(known) >= k else -np.inf
                 reach = distance(bound, query, longest) if np.isfinite(bound) else 4 * longest
-                ids, scores = block.nearest(query_id, query, k, reach if np.isfinite(bound) else longest / 4, reach)
+                ids, scores = block.nearest(query_id, query, k, reach / (WIDENING if np.isfinite(bound) else 16), reach)
                 out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 

@@ -195,6 +195,27 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
     assert nearest_vectors.search(frame.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_windows_widen_until_they_hold_the_nearest(monkeypatch):
+    random = np.random.default_rng(4)
+    vectors = random.standard_normal((3000, 24))
+    longest = np.sqrt((vectors ** 2).sum(axis=1)).max()
+    block = nearest_vectors.Block(np.arange(3000), vectors, longest, random.standard_normal((nearest_vectors.PROJECTIONS, 25)))
+    places = block.lines @ np.column_stack([vectors, np.sqrt(longest ** 2 - (vectors ** 2).sum(axis=1))]).T
+    centre, widths, count = places[:, 5], [], nearest_vectors.Block.collisions
+    assert (block.collisions(centre, 3.0) == (abs(places - centre[:, None]) < 3.0).sum(axis=0)).all()
+    monkeypatch.setattr(nearest_vectors.Block, "collisions", lambda self, centre, radius: widths.append(radius) or count(self, centre, radius))
+    hits = 0
+    for query in range(0, 3000, 100):
+        widths.clear()
+        ids, scores = block.nearest(query, vectors[query], 10, longest / 8, 4 * longest)
+        exact = vectors @ vectors[query]
+        exact[query] = -np.inf
+        hits += len(set(ids.tolist()) & set(np.argsort(-exact)[:10].tolist()))
+        # The last windows are as wide as the tenth best found before them is far, not as wide as allowed.
+        assert len(widths) >= 3 and widths == sorted(widths) and widths[-1] < 2 * longest
+    assert hits >= 0.9 * 300
+
+
 def test_language_model(spark, docs, empty, texts):
     rows = language_model.score(docs, F.col("doc_id") % 4 != 1, work_dir(spark, "lm")).orderBy("doc_id").collect()
     tokens = [[*(t or "").encode().lower().split(), b""] for t in texts]
