@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.text import id_and_text, lower_word_bytes, text_slices
+from postpulse.operators.components import components
 from postpulse.session import work_dir
 
 REGISTERS = 256
@@ -257,39 +258,6 @@ def similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, pe
     return joined(near, texts.join(ids, "doc_id"), "text").mapInArrow(confirmed, "a long, b long")
 
 
-def components(links: DataFrame, folder: str) -> DataFrame:
-    """doc_id and component_id, the smallest id it is linked with over any number of links (a, b).
-
-    In turn, every node hands its smallest neighbour to the larger and to the smaller ones, until each
-    component is a star around its smallest id. Ids without a link are left out. Each round is written to the shared
-    folder, in place of the last but one.
-    """
-    def stars(edges: DataFrame, larger: bool) -> DataFrame:
-        """edges: u > v. Joins each node's neighbours on the given side to its smallest one."""
-        sides = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))) if larger else edges
-        least = sides.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        to = sides.join(least, "u")
-        new = to.filter(F.col("v") > F.col("u")) if larger else to
-        moved = new.select(F.col("v").alias("u"), F.col("m").alias("v"))
-        if not larger:
-            moved = moved.union(least.select("u", F.col("m").alias("v")))
-        return moved.filter("u > v").distinct()
-
-    def written(edges: DataFrame, number: int) -> DataFrame:
-        path = f"{folder}/{number % 2}"
-        edges.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-        return links.sparkSession.read.parquet(path)
-
-    edges = written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u > v").distinct(), 0)
-    total = lambda df: tuple(df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
-    before, now, number = None, total(edges), 0
-    while now != before:
-        number += 1
-        edges = written(stars(stars(edges, larger=True), larger=False), number)
-        before, now = now, total(edges)
-    return edges.groupBy(F.col("u").alias("doc_id")).agg(F.min("v").alias("component_id"))
-
-
 def find(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept, a row for each row of docs.
 
@@ -315,18 +283,18 @@ def find(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> Data
     pairs = shared.select("a", F.col("doc_id").alias("b")).filter("a < b").distinct()
     links = similar(pairs, signed, texts, size, percent).checkpoint()
 
-    linked = components(links, f"{folder}-linked")
+    linked = components(links, f"{folder}-linked").toDF("doc_id", "component_id")
     grouped = shared.select(F.col("band").alias("group"), "doc_id").join(linked, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     apart = grouped.groupBy("group").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("ids"))
     # Many bands hold the same documents; one of them is enough.
     once = apart.filter("low < high and n > 2").groupBy("n", "ids").agg(F.min("group").alias("group")).select("group")
     left = grouped.join(once, "group").join(signed.select("doc_id", "n_shingles"), "doc_id").checkpoint()
-    near = components(connections(left, signed.select("doc_id", F.col("registers").alias("value")), alike_registers(percent)), f"{folder}-near")
+    near = components(connections(left, signed.select("doc_id", F.col("registers").alias("value")), alike_registers(percent)), f"{folder}-near").toDF("doc_id", "component_id")
     near = near.withColumnRenamed("component_id", "group").checkpoint()
     sets = shingles_of(texts.join(near.select("doc_id"), "doc_id"), size)
     more = connections(near.join(left.select("doc_id", "component_id", "n_shingles").distinct(), "doc_id"), sets, alike_sets(percent)).checkpoint()
 
-    joined = components(linked.toDF("a", "b").union(more), f"{folder}-joined").withColumnRenamed("doc_id", "first")
+    joined = components(linked.toDF("a", "b").union(more), f"{folder}-joined").toDF("first", "component_id")
     component = F.coalesce("component_id", "first", "doc_id")
     return members.join(joined, "first", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
