@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import pytest
+import regex
 
 from postpulse.functions.rules import read_rule
 from postpulse.operators.posts import decode_messages
 from postpulse.plans import backtest, conversations
 from postpulse.session import work_dir
-from postpulse.sources.tables import read_archive, read_messages
+from postpulse.sources.tables import read_archive, read_filter_rules, read_messages
 
 from batches import messages, post
 
@@ -89,3 +91,21 @@ def test_backtest(spark):
     rows = sorted(tuple(r) for r in backtest.matches_of_rules(posts, rules).collect())
     assert rows == [("r1", 101, True), ("r2", 102, False), ("r3", 103, False), ("r7", 101, False), ("r7", 102, False)]
     assert backtest.matches_of_rules(posts, []).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backtest_equals_plain_python(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    usual = re.compile(r'\(#(\S+) OR (\S+) OR "([^"]+)"\)(?: lang:(\w+))?( -is:retweet)?')
+    rules = {r.rule_id: m for r in read_filter_rules(spark, tables).collect() if (m := usual.fullmatch(r.rule_value))}
+    expected = set()
+    for p in read_archive(spark, tables).where("data is not null").select("record_id", "data.text", "data.lang", "data.entities.hashtags.tag", "data.referenced_tweets.type").collect():
+        words = f" {' '.join(regex.findall(r'[\p{L}\p{M}\p{N}_]+', (p.text or '').lower()))} "
+        tags = {t.lower() for t in p.tag or () if t}
+        for rule_id, rule in rules.items():
+            tag, word, phrase, lang, no_retweet = rule.groups()
+            named = tag.lower() in tags or f" {word.lower()} " in words or f" {phrase.lower()} " in words
+            if named and lang in (None, p.lang) and not (no_retweet and p.type and p.type[0] == "retweeted"):
+                expected.add((rule_id, p.record_id))
+    found = {(r.rule_id, r.record_id) for r in backtest.rule_backtest(spark, tables).collect() if r.rule_id in rules}
+    assert len(rules) > 20 and expected and found == expected
