@@ -237,6 +237,18 @@ def test_chances_of_all_next_bytes_add_up_to_one():
     assert model.predict([b"ab", b"ab"])[0] == model.predict([b"ab"])[0] < 0
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    # Texts made up for the test: in all of them, each word has the same successor.
+    circle = "red ox sees my old barn near that tall oak by".split()
+    prose = [" ".join(circle[i % 11:] + circle * 3) for i in range(40)]
+    mixed = " ".join(sorted(prose[0].split()))
+    docs = spark.createDataFrame([*enumerate(prose), (100, prose[0]), (101, mixed)], "doc_id long, text string")
+    scores = {r.doc_id: r for r in language_model.score(docs, F.col("doc_id") < 100, work_dir(spark, "lm")).collect()}
+    assert scores[101].n_known == scores[100].n_known and scores[101].base_score == pytest.approx(scores[100].base_score)
+    assert scores[101].score < 2 * scores[100].score < 0
+    assert scores[100].bits_per_byte == pytest.approx(-scores[100].score * math.log2(10) / (len(prose[0]) + 2))
+
+
 def test_toxicity_ignores_groups(spark):
     # Made-up labelled sentences: a group is named more often in the toxic ones.
     toxic = [(i, f"{prose(i, 6)} muslims are horrid", 1) for i in range(40)]
