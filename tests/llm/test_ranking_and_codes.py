@@ -130,3 +130,22 @@ def test_vector_codes_of_few_large_and_no_vectors(spark):
     assert [b.shape for b in books] == [(2, 2), (2, 1)]
     codes, books = vector_codes.encode(data.limit(0), work_dir(spark, "vectors"))
     assert codes.count() == 0 and vector_codes.digest(books) == hashlib.sha256(b"").hexdigest()
+
+
+def test_quality_is_learned_from_all_labelled_texts(spark):
+    # Measures made up for the test: the only one that tells the kinds apart is zero in half of the texts.
+    ids = spark.range(40_000).withColumnRenamed("id", "doc_id")
+    labels = ids.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    telling = F.when(F.xxhash64("doc_id") > 0, F.col("doc_id") % 2).otherwise(0).cast("float")
+    measured = ids.select("doc_id", F.concat(F.array(telling), F.array_repeat(F.lit(0).cast("float"), pairwise_quality.MEASURES - 1)).alias("measures"))
+    assert pairwise_quality.train(measured, labels).weights[0] > 1
+    # A single bad text is paired with the good ones of every group.
+    rare = labels.withColumn("quality", (F.col("doc_id") != 2).cast("int"))
+    assert pairwise_quality.train(measured, rare).weights[0] > 1
+
+
+def test_dividing_score_is_exact(spark):
+    scores = np.random.default_rng(1).normal(size=30_000).round(3)
+    column = spark.createDataFrame([(float(s),) for s in scores], "score double")
+    for share in (0.0001, 0.3, 0.99999):
+        assert pairwise_quality.dividing_score(column, share) == pairwise_quality.quantile(scores, np.ones(len(scores)), share)
