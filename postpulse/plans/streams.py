@@ -190,7 +190,8 @@ def stream_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop the hashtag job once it has committed a micro-batch, and finish from its checkpoint.
 
     The message table may be one file, which a file stream reads in one micro-batch. So the records are
-    first landed by arrival time in several files, of which the job takes one at a time.
+    first landed by arrival time in several files. The job takes one at a time until it is stopped, and then the backlog in
+    micro-batches as large as the source allows.
     """
     messages = read_messages(spark, tables_dir)
     landing = work_dir(spark, "landing")
@@ -204,5 +205,5 @@ def stream_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     if query.exception() is not None:
         raise query.exception()
     query.stop()
-    job.run_available(source)
+    job.run_available(read_message_files(spark, landing))
     return written_table(spark, job, "tweet_hashtags")

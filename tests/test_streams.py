@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from postpulse.plans import analytics, stream_table, streams
@@ -77,3 +78,14 @@ def test_restart_resumes_from_checkpoint(spark, tables_dir):
                 stream_table.batch_analytic("tweet_hashtags", spark, tables_dir))
     client = WindowedStreamJob(work_dir(spark, "preview"), stop_words(spark), {"p": client_preview})
     assert client.tables["p"] is client_preview
+
+
+@pytest.mark.parametrize("query", [streams.stream_restart_resume])
+def test_a_longer_stream_takes_no_more_micro_batches(spark, tmp_path, monkeypatch, query):
+    messages(spark, [post(str(i), entities={"hashtags": [{"tag": "Long"}]}) for i in range(60)]).write.parquet(f"{tmp_path}/post_messages.parquet")
+    stop_words(spark).write.parquet(f"{tmp_path}/stop_words.parquet")
+    monkeypatch.setattr(streams, "LANDED_FILE_ROWS", 2)
+    process, epochs = WindowedStreamJob.process, set()
+    monkeypatch.setattr(WindowedStreamJob, "process", lambda job, batch, epoch: (epochs.add(epoch), process(job, batch, epoch))[1])
+    assert query(spark, str(tmp_path)).count() > 0
+    assert 2 <= len(epochs) <= 10
