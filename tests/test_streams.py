@@ -80,7 +80,7 @@ def test_restart_resumes_from_checkpoint(spark, tables_dir):
     assert client.tables["p"] is client_preview
 
 
-@pytest.mark.parametrize("query", [streams.stream_restart_resume])
+@pytest.mark.parametrize("query", [streams.stream_restart_resume, streams.publish_result_tables])
 def test_a_longer_stream_takes_no_more_micro_batches(spark, tmp_path, monkeypatch, query):
     messages(spark, [post(str(i), entities={"hashtags": [{"tag": "Long"}]}) for i in range(60)]).write.parquet(f"{tmp_path}/post_messages.parquet")
     stop_words(spark).write.parquet(f"{tmp_path}/stop_words.parquet")
