@@ -8,6 +8,9 @@ signature also tells whether a term occurs at least 2, 3, 4... times.
 Adding up, over a query's terms, the most that such an occurrence can be worth gives an upper bound of each document's score.
 The documents with the highest bounds are scored exactly first. Whatever has a bound below the last of the best
 scores among these is excluded; the texts of all others are scored exactly.
+
+Texts stay where they are read. The documents left over are marked in a bitmap that every task gets, so what moves is at most
+a byte for each document, however many are left.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +35,15 @@ FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower
 BITS_PER_KEY, SLICES_PER_KEY, SMALLEST = 16, 6, 64
 #: Numbers of occurrences that a signature tells apart.
 LEVELS = (1, 2, 3, 4, 6, 8, 12, 16, 32, 64)
+SCORES = "query long, doc_id long, score long"
 #: Queries and documents compared at once.
 QUERIES_AT_ONCE, DOCUMENTS_AT_ONCE = 500, 1024
 #: Text taken apart at once; a worker needs some twenty times as much memory.
 BYTES_AT_ONCE = 2_000_000
 #: For each document wanted, so many with the highest bounds are scored to find what a document must reach.
 TRIED = 2
+#: Bits of the bitmap that marks documents: so many for each document, up to a limit beyond which more share a bit.
+MARKS_PER_DOCUMENT, MOST_MARKS, MARKS_PER_ROW = 8, 1 << 28, 1 << 15
 #: What rounding may take from a bound, at most.
 ROUNDING = 1e-4
 
@@ -115,10 +121,17 @@ class Queries:
 
     def __post_init__(self):
         self.vocabulary = sorted(set().union(*self.weights))
-        number = {term: i for i, term in enumerate(self.vocabulary)}
+        self.number = {term: i for i, term in enumerate(self.vocabulary)}
         self.hashes = term_hashes(pa.array(self.vocabulary, pa.binary()))
-        self.places = [np.array([number[t] for t in w], np.int64) for w in self.weights]
+        self.places = [np.array([self.number[t] for t in w], np.int64) for w in self.weights]
         self.values = [np.array(list(w.values()), np.float32) for w in self.weights]
+        # For each term of the vocabulary, the queries that ask for it and its weight.
+        asking = [[] for _ in self.vocabulary]
+        for query, places in enumerate(self.places):
+            for place in places.tolist():
+                asking[place].append(query)
+        weight = {term: value for w in self.weights for term, value in w.items()}
+        self.asking = [(np.array(q, np.int64), weight[term]) for q, term in zip(asking, self.vocabulary)]
 
     def evenness(self, lengths):
         """How strongly repeats of a term lose value: more so in short documents."""
@@ -145,10 +158,14 @@ class Queries:
                 below = value
             yield some, np.stack([v @ worth[p] for v, p in zip(self.values, self.places)]) * (1 + ROUNDING)
 
-    def score(self, query: int, counts: Counter, length: int) -> int:
-        evenness = self.evenness(length)
-        held = ((weight, counts[term]) for term, weight in self.weights[query].items() if term in counts)
-        return sum(weight * (1_000_000_000 * n // (1000 * n + 20 * evenness)) for weight, n in held)
+    def scores(self, found: list[bytes]) -> np.ndarray:
+        """The exact score, for every query, of a document with these terms."""
+        evenness, total = self.evenness(len(found)), np.zeros(len(self.ids), np.int64)
+        for place, n in Counter(map(self.number.get, found)).items():
+            if place is not None:
+                queries, weight = self.asking[place]
+                total[queries] += weight * (1_000_000_000 * n // (1000 * n + 20 * evenness))
+        return total
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
@@ -182,28 +199,55 @@ def candidates(segments_: DataFrame, queries: Queries, k: int | None) -> DataFra
     return segments_.select("ids", "lengths", "width", "slices").mapInArrow(find, "query long, doc_id long, bound double")
 
 
-def exact_scores(docs: DataFrame, pairs: DataFrame, queries: Queries, folder: str) -> DataFrame:
-    """query, doc_id and score of the given pairs, from the whole texts. A document is read once for all its queries.
+def score_rows(texts: pa.RecordBatch, queries: Queries) -> pa.RecordBatch:
+    """query, doc_id and score wherever a text reaches the query's least score; with a column queries, for these alone."""
+    least, query, doc, score = np.array(queries.least), [], [], []
+    only = texts.column("queries").to_pylist() if "queries" in texts.schema.names else repeat(None)
+    for doc_id, text, wanted in zip(texts.column("doc_id").to_pylist(), texts.column("text").to_pylist(), only):
+        scores = queries.scores(terms(text))
+        reached = np.flatnonzero(scores >= least) if wanted is None else [q for q in wanted if scores[q] >= least[q]]
+        query.extend(reached)
+        score.extend(scores[reached])
+        doc += [doc_id] * len(reached)
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (query, doc, score)], ["query", "doc_id", "score"])
 
-    The pairs are written to folder first: Spark then knows their size, and moves the texts only if the pairs are too many
-    to send them to all executors.
-    """
+
+def tried_scores(docs: DataFrame, pairs: DataFrame, queries: Queries) -> DataFrame:
+    """query, doc_id and score of the given pairs, from the whole texts. There must be few enough pairs to send them to all executors."""
     shared = docs.sparkSession.sparkContext.broadcast(queries)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = shared.value
         for batch in text_slices(batches, BYTES_AT_ONCE):
-            out = []
-            for doc_id, text, wanted in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "text", "queries"))):
-                counts = Counter(terms(text))
-                length = counts.total()
-                out += [(q, doc_id, asked.score(q, counts, length)) for q in wanted]
-            columns = list(zip(*out)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query", "doc_id", "score"])
+            yield score_rows(batch, asked)
+
+    wanted = pairs.groupBy("doc_id").agg(F.collect_set("query").alias("queries"))
+    return id_and_text(docs).join(F.broadcast(wanted), "doc_id").mapInArrow(score, SCORES)
+
+
+def remaining_scores(docs: DataFrame, found: DataFrame, queries: Queries) -> DataFrame:
+    """query, doc_id and score wherever a document in found (doc_id) reaches the query's least score, from the whole texts.
+
+    Documents that share a mark with one in found are scored too; that takes time but changes no score.
+    """
+    rows = -(-min(MARKS_PER_DOCUMENT * queries.documents, MOST_MARKS) // MARKS_PER_ROW)
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(rows * MARKS_PER_ROW)).alias("mark")
+    marked = found.select(mark).groupBy(F.floor(F.col("mark") / MARKS_PER_ROW).alias("row")).agg(
+        F.bitmap_construct_agg(F.col("mark") % MARKS_PER_ROW).alias("bits"))
+    bitmap = np.zeros((rows, MARKS_PER_ROW // 8), np.uint8)
+    for row in marked.collect():
+        bitmap[row.row] = np.frombuffer(row.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast((queries, bitmap.ravel()))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, bits = shared.value
+        for batch in batches:
+            marks = batch.column("mark").to_numpy()
+            chosen = batch.filter(pa.array((bits[marks >> 3] >> (marks & 7) & 1).astype(bool)))
+            for some in text_slices([chosen], BYTES_AT_ONCE):
+                yield score_rows(some, asked)
 
-    pairs.groupBy("doc_id").agg(F.collect_set("query").alias("queries")).write.parquet(folder)
-    wanted = docs.sparkSession.read.parquet(folder)
-    return id_and_text(docs).join(wanted, "doc_id").mapInArrow(score, "query long, doc_id long, score long").filter("score > 0")
+    return id_and_text(docs).filter("doc_id is not null").select("doc_id", "text", mark).mapInArrow(score, SCORES)
 
 
 def first(rows: DataFrame, k: int, *order: Column) -> DataFrame:
@@ -237,10 +281,10 @@ def search(docs: DataFrame, queries: DataFrame, folder: str, k: int = 50) -> Dat
             continue
         ask = Queries([r.item_id for r in grouped], [{bytes(t.term): t.weight for t in r.terms} for r in grouped], n, total, [1] * len(grouped))
         promising = first(candidates(made, ask, TRIED * k), TRIED * k, F.desc("bound"), F.col("doc_id"))
-        tried = exact_scores(docs, promising, ask, f"{folder}/tried-{part}")
+        tried = tried_scores(docs, promising, ask)
         for query, score in first(tried, k, F.desc("score")).filter(F.col("rank") == k).select("query", "score").collect():
             ask.least[query] = score
-        best = first(exact_scores(docs, candidates(made, ask, None), ask, f"{folder}/candidates-{part}"), k, F.desc("score"), F.col("doc_id"))
+        best = first(remaining_scores(docs, candidates(made, ask, None), ask), k, F.desc("score"), F.col("doc_id"))
         names = spark.createDataFrame(list(enumerate(ask.ids)), "query long, item_id long")
         best.join(names, "query").select("item_id", "rank", "doc_id", "score").write.parquet(f"{folder}/results/part={part}")
         results.append(part)

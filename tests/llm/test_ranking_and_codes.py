@@ -62,6 +62,23 @@ def test_search_ranks_repeated_rows_each_and_leaves_out_rows_without_id(spark):
     assert [(r.rank, r.doc_id) for r in found.orderBy("rank").collect()] == [(1, 5), (2, 5)]
 
 
+def test_search_never_moves_texts(spark, docs, monkeypatch):
+    """However many documents are left to score: here Spark takes any table for too large to send to all executors by itself."""
+    plans, first = [], lexical_search.first
+
+    def watched(rows, *order):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return first(rows, *order)
+
+    monkeypatch.setattr(lexical_search, "first", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lexical_search.search(docs, spark.createDataFrame(ITEMS, "item_id long, text string"), work_dir(spark, "search"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) > 2 and not any("SortMergeJoin" in plan for plan in plans)
+
+
 def test_quality_ranks_held_out_texts(spark):
     """Good texts are prose; bad ones repeat a word or are full of marks. A third of the labels is held out."""
     kinds = [lambda i: prose(i, 60 + i % 90), lambda i: f"{WORDS[i % 15]} " * (50 + i), lambda i: prose(i, 70).replace(" ", "### ")]
