@@ -79,6 +79,13 @@ def test_search_never_moves_texts(spark, docs, monkeypatch):
     assert len(plans) > 2 and not any("SortMergeJoin" in plan for plan in plans)
 
 
+def test_search_marks_documents_in_a_bitmap_of_several_rows(spark, docs, monkeypatch):
+    monkeypatch.setattr(lexical_search, "MARKS_PER_DOCUMENT", 5 * lexical_search.MARKS_PER_ROW // len(TEXTS))
+    items = spark.createDataFrame(ITEMS[:2], "item_id long, text string")
+    found = lexical_search.search(docs, items, work_dir(spark, "search")).collect()
+    assert sorted(map(tuple, found)) == sorted(plain_search(docs, items))
+
+
 def test_quality_ranks_held_out_texts(spark):
     """Good texts are prose; bad ones repeat a word or are full of marks. A third of the labels is held out."""
     kinds = [lambda i: prose(i, 60 + i % 90), lambda i: f"{WORDS[i % 15]} " * (50 + i), lambda i: prose(i, 70).replace(" ", "### ")]
