@@ -42,56 +42,69 @@ ID_BITS = 16
 FRAME_SCHEMA = ("part long, frame long, part_start long, n_ids long, doc_ids array<long>, doc_lengths array<long>, "
                 "block_words array<int>, block_crc32 array<long>, payload binary")
 
-# The four outcomes are: new id, order 0, order 1, order 2. What lies below outcome 1, 2 and 3 at first.
-START = np.array([[20000], [50000], [59000]], np.int32)
-# By outcome: the bounds that would have given it every chance.
-TARGET = np.array([[65536, 0, 0, 0], [65536, 65536, 0, 0], [65536, 65536, 65536, 0]], np.int32)
+# The four outcomes are: new id, order 0, order 1, order 2. Three bounds part them; one number holds all three, FIELD bits each.
+FIELD = np.uint64(20)
+FIELDS = np.uint64(20) * np.arange(3, dtype=np.uint64)
+START = np.bitwise_or.reduce(np.array([20000, 50000, 59000], np.uint64) << FIELDS)
+# The contexts that trust is kept under learn by a 16th and by a 32nd of the way to what would have been right.
+RATES = np.array([[4], [5]], np.uint64)
+KEPT = np.array([[np.bitwise_or.reduce(np.uint64((1 << 16 - r) - 1) << FIELDS)] for r in (4, 5)], np.uint64)
+# By context and outcome: that part of the right bounds. They differ by one at least, so that no outcome loses all its chances.
+TARGET = np.array([[np.bitwise_or.reduce(np.array([i + ((1 << 16 - r) - 4 if outcome < i else 0) for i in (1, 2, 3)], np.uint64) << FIELDS)
+                    for outcome in range(4)] for r in (4, 5)], np.uint64)
+# How a slot changes by its confidence, if the id was another (first 16) or the predicted one.
+CHANGE = np.array([*(-(c + 1 >> 1) for c in range(16)), *[1] * 15, 0], np.int32)
+#: The bounds lie in 0 .. 2 ** CHANCE_BITS.
+CHANCE_BITS = np.uint64(17)
 
 
 class Models:
     """The predictors of many blocks, advanced together by one id a block.
 
-    Tables of all blocks lie in one array; ``lane * size`` is where each block's part begins.
+    Tables of all blocks lie in one array; ``lane * size`` is where each block's part begins. Orders 1 and 2 share
+    an array, and so do the two contexts of trust, because numpy is faster with few long rows.
     """
 
     def __init__(self, blocks: int):
-        self.lane = np.arange(blocks)
+        lane = np.arange(blocks)
         # A slot holds the predicted id and, in its low four bits, how often it was right in a row.
-        self.after_one = np.zeros(blocks * SLOTS, np.int32)
-        self.after_two = np.zeros(blocks * SLOTS, np.int32)
+        self.after = np.zeros(2 * blocks * SLOTS, np.int32)
+        self.slots_from = np.array([lane, lane + blocks]) * SLOTS
         self.last = np.zeros(blocks, np.int64)
         self.before = np.zeros(blocks, np.int64)
         self.outcomes = np.zeros(blocks, np.int64)
-        self.by_trust = np.repeat(START, blocks * 64, axis=1)
-        self.by_history = np.repeat(START, blocks * 16, axis=1)
+        self.trust = np.full(blocks * (64 + 16), START)
+        self.trust_from = np.array([lane * 64, blocks * 64 + lane * 16])
         self.bounds = np.zeros((5, blocks), np.uint64)
-        self.bounds[4] = 65536
+        self.bounds[4] = 1 << int(CHANCE_BITS)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Predicted ids of orders 1 and 2, and the bounds of the four outcomes in 0..65536."""
+        """Predicted ids of orders 1 and 2, and the bounds of the four outcomes."""
         mixed = self.last * 40503
-        base = self.lane * SLOTS
-        self.slot_1 = base + (mixed >> 4 & SLOTS - 1)
-        self.slot_2 = base + (mixed + self.before * 30011 >> 3 & SLOTS - 1)
-        self.entry_1 = self.after_one.take(self.slot_1)
-        self.entry_2 = self.after_two.take(self.slot_2)
-        self.trust = self.lane * 64 + (self.entry_1 >> 1 & 7) * 8 + (self.entry_2 >> 1 & 7)
-        self.history = self.lane * 16 + self.outcomes
-        self.chances = [(t.take(self.trust), h.take(self.history)) for t, h in zip(self.by_trust, self.by_history)]
-        for i, (trusted, recent) in enumerate(self.chances, 1):
-            self.bounds[i] = ((trusted + recent) * 4095 >> 13) + i  # the mean, with room for every outcome
-        return self.entry_1 >> 4, self.entry_2 >> 4, self.bounds
+        self.slots = np.array([mixed >> 4, mixed + self.before * 30011 >> 3])
+        self.slots &= SLOTS - 1
+        self.slots += self.slots_from
+        self.entries = self.after.take(self.slots)
+        self.confidence = self.entries & 15
+        one, two = self.confidence >> 1
+        self.contexts = np.array([one * 8 + two, self.outcomes])
+        self.contexts += self.trust_from
+        self.chances = self.trust.take(self.contexts)
+        both = self.chances[0] + self.chances[1]  # twice the mean
+        np.bitwise_and(both, 0xFFFFF, out=self.bounds[1])
+        np.right_shift(both, FIELDS[2], out=self.bounds[3])
+        both >>= FIELD
+        np.bitwise_and(both, 0xFFFFF, out=self.bounds[2])
+        return *(self.entries >> 4), self.bounds
 
     def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
-        for i, (trusted, recent) in enumerate(self.chances):
-            target = TARGET[i].take(outcome)
-            self.by_trust[i][self.trust] = trusted + (target - trusted >> 4)
-            self.by_history[i][self.history] = recent + (target - recent >> 5)
-        new = ids << 4
-        for table, slot, entry in ((self.after_one, self.slot_1, self.entry_1), (self.after_two, self.slot_2, self.entry_2)):
-            confidence = entry & 15
-            missed = np.where(confidence > 1, entry - (confidence + 1 >> 1), new)
-            table[slot] = np.where(entry - confidence == new, entry + (confidence < 15), missed)
+        self.chances -= self.chances >> RATES & KEPT
+        self.chances += TARGET.take(outcome, axis=1)
+        self.trust[self.contexts] = self.chances
+        new = (ids << 4).astype(np.int32)
+        right = (self.entries ^ new) < 16
+        changed = self.entries + CHANGE.take(self.confidence + (right.view(np.int8) << 4))
+        self.after[self.slots] = np.where(right | (self.confidence > 1), changed, new)
         self.outcomes = (self.outcomes << 2 | outcome) & 15
         self.before, self.last = self.last, ids
 
@@ -110,6 +123,10 @@ class SeenIds:
         following = np.where(change, place, self.size)[:, ::-1]
         self.end = np.minimum.accumulate(following, axis=1)[:, ::-1][:, 1:].astype(np.uint16)
 
+    def runs(self) -> np.ndarray:
+        """For each place of each block in one number: its id, where the run of that id starts and how long it is."""
+        return (self.ids.astype(np.uint64) << WORD | self.start.astype(np.uint64) << np.uint64(16) | self.end - self.start).ravel()
+
     def find(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where ids (blocks by positions) lie in the sorted row of their block, and if they do."""
         lane = np.arange(len(ids))[:, None] << ID_BITS
@@ -174,7 +191,7 @@ def encode_ids(ids: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
             outcome = np.where(two == current, 3, np.where(one == current, 2, known[position - start] if seen else 0))
             at_bound = outcome * blocks + lane
             lower = bounds.take(at_bound)
-            unit = span >> np.uint64(16)
+            unit = span >> CHANCE_BITS
             offset, part = unit * lower, unit * (bounds.take(at_bound + blocks) - lower)
             # Orders 1 and 2 name one id; a new id is one of 65,536 and an old one a run of the seen.
             for kind, bits, place, count in ((0, np.uint64(ID_BITS), current, None), (1, seen and seen.bits, seen and first[position - start], seen and width[position - start])):
@@ -218,10 +235,12 @@ def decode_ids(payload: bytes, words: np.ndarray, crc32: np.ndarray, n_ids: int)
     span, size = np.full(blocks, 0xFFFFFFFFFFFFFFFF, np.uint64), np.full(blocks, 2)
     for start, end in _renewals(longest):
         seen = SeenIds(rows[:, :start]) if start else None
+        runs = seen and seen.runs()
         for position in range(start, end):
             one, two, bounds = models.predict()
-            edges = bounds * (span >> np.uint64(16))
-            outcome = (value >= edges[1]).astype(np.int64) + (value >= edges[2]) + (value >= edges[3])
+            edges = bounds * (span >> CHANCE_BITS)
+            above = (value >= edges[1:4]).view(np.int8)
+            outcome = (above[0] + above[1] + above[2]).astype(np.int64)
             at_bound = outcome * blocks + lane
             lower = edges.take(at_bound)
             value = value - lower
@@ -229,19 +248,19 @@ def decode_ids(payload: bytes, words: np.ndarray, crc32: np.ndarray, n_ids: int)
             current = np.where(outcome == 3, two, one)
             fresh = np.flatnonzero(outcome == 0)
             if len(fresh):
-                unit = part[fresh] >> np.uint64(ID_BITS)
-                found = np.minimum(value[fresh] // np.maximum(unit, np.uint64(1)), np.uint64(65535))
+                unit, place = part.take(fresh) >> np.uint64(ID_BITS), value.take(fresh)
+                found = np.minimum(place // np.maximum(unit, np.uint64(1)), np.uint64(65535))
                 current[fresh] = found
-                value[fresh] -= found * unit
+                value[fresh] = place - found * unit
                 part[fresh] = unit
             if seen:
                 old = np.flatnonzero(outcome == 1)
-                unit = part[old] >> seen.bits
-                found = np.minimum(value[old] // np.maximum(unit, np.uint64(1)), np.uint64(seen.size - 1)).astype(np.int64)
-                current[old] = seen.ids[old, found]
-                first = seen.start[old, found].astype(np.uint64)
-                value[old] -= first * unit
-                part[old] = (seen.end[old, found] - first) * unit
+                unit, place = part.take(old) >> seen.bits, value.take(old)
+                found = np.minimum(place // np.maximum(unit, np.uint64(1)), np.uint64(seen.size - 1)).astype(np.int64)
+                run = runs.take(old * seen.size + found)
+                current[old] = run >> WORD
+                value[old] = place - (run >> np.uint64(16) & np.uint64(0xFFFF)) * unit
+                part[old] = (run & np.uint64(0xFFFF)) * unit
             span = part
             full = np.flatnonzero(span <= LOW_WORD)
             value[full] = value[full] << WORD | code[full, np.minimum(size[full], code.shape[1] - 1)]

@@ -61,6 +61,20 @@ def test_wordwise_ids_equal_the_librarys(texts, name):
     assert ids == library_ids(name, texts)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_are_merged_apart_from_punctuation(name):
+    # Made-up words at the edges of what counts as plain.
+    texts = ["river, river. (river) river!?", "ÀÉ ÉTÉ,% naïve's don't, Straße. x_y ª º µm ÿ; ñ!'s a'b 'tis", "e\u0301te\u0301, ×a ÷b, İst, a\u00a0b. ab12, l’été, x<|endoftext|>, <|y|>", "a\n\nriver,\nb", " river"]
+    encoded = tokenizing.WordwiseTokenizer(tokenizing.tokenizer_path(name))
+    assert [np.frombuffer(b, "<u4").tolist() for b in encoded.encode(texts)] == library_ids(name, texts)
+    ids = library_ids(name, [" river"])[0]
+    assert np.frombuffer(encoded.known["river" if encoded.drops_space else " river"], "<u4").tolist() == ids
+    normalized = []
+    encoded.library = type("Library", (), {"encode_batch_fast": lambda self, texts, **_: normalized.extend(texts) or []})()
+    encoded.encode(["a river; a stone, a stone."])
+    assert not any(c.isalpha() for text in normalized for c in text)
+
+
 def test_token_counts(docs, empty, texts):
     path = tokenizing.tokenizer_path("word_bpe_49k.json")
     rows = token_counts.token_counts(docs, path, limit=100).orderBy("doc_id").collect()
@@ -76,6 +90,17 @@ def test_range_coder_round_trip(ids):
     assert np.array_equal(id_files.decode_ids(payload, words, crc32, len(ids)), ids)
 
 
+def test_range_coder_keeps_chances_for_surprises():
+    ids = np.array([7] * 1500 + list(range(548)) + [1, 2] * 700 + [9, 9, 1] * 300, np.int64)
+    payload, words, crc32 = id_files.encode_ids(ids)
+    assert np.array_equal(id_files.decode_ids(payload, words, crc32, len(ids)), ids)
+    models = id_files.Models(4)
+    for outcome in [0] * 999 + [3] * 999 + [1, 2] * 500:
+        bounds = models.predict()[2].astype(np.int64)
+        assert (np.diff(bounds, axis=0) > 0).all() and bounds[4, 0] == 1 << int(id_files.CHANCE_BITS)
+        models.learn(np.arange(4), np.full(4, outcome))
+
+
 def test_damaged_block_is_noticed():
     payload, words, crc32 = id_files.encode_ids(np.arange(5000))
     with pytest.raises(ValueError, match="block 1"):
