@@ -54,6 +54,8 @@ TARGET = np.array([[np.bitwise_or.reduce(np.array([i + ((1 << 16 - r) - 4 if out
                     for outcome in range(4)] for r in (4, 5)], np.uint64)
 # How a slot changes by its confidence, if the id was another (first 16) or the predicted one.
 CHANGE = np.array([*(-(c + 1 >> 1) for c in range(16)), *[1] * 15, 0], np.int32)
+#: Where checksums start, so that a payload of another coder counts as damaged. Raise it with every change of the coder.
+CODER = 2
 #: The bounds lie in 0 .. 2 ** CHANCE_BITS.
 CHANCE_BITS = np.uint64(17)
 
@@ -213,7 +215,7 @@ def encode_ids(ids: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
         out[lane, size] = low >> shift & LOW_WORD
         size += 1
     parts = [out[i, :n].tobytes() for i, n in enumerate(size.tolist())]
-    return b"".join(parts), size.astype(np.int32), np.array([zlib.crc32(p) for p in parts], np.int64)
+    return b"".join(parts), size.astype(np.int32), np.array([zlib.crc32(p, CODER) for p in parts], np.int64)
 
 
 def decode_ids(payload: bytes, words: np.ndarray, crc32: np.ndarray, n_ids: int) -> np.ndarray:
@@ -226,7 +228,7 @@ def decode_ids(payload: bytes, words: np.ndarray, crc32: np.ndarray, n_ids: int)
     at = 0
     for i, n in enumerate(np.asarray(words).tolist()):
         part = payload[at:at + 4 * n]
-        if zlib.crc32(part) != crc32[i]:
+        if zlib.crc32(part, CODER) != crc32[i]:
             raise ValueError(f"block {i} is damaged")
         code[i, :n] = np.frombuffer(part, np.uint32)
         at += 4 * n

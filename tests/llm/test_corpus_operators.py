@@ -107,6 +107,13 @@ def test_damaged_block_is_noticed():
         id_files.decode_ids(payload[:-1] + b"?" if len(words) == 2 else payload[:4 * words[0]] + b"????" + payload[4 * words[0] + 4:], words, crc32, 5000)
 
 
+def test_payload_of_another_coder_is_noticed(monkeypatch):
+    payload, words, crc32 = id_files.encode_ids(np.arange(100))
+    monkeypatch.setattr(id_files, "CODER", 0)
+    with pytest.raises(ValueError, match="block 0"):
+        id_files.decode_ids(payload, words, crc32, 100)
+
+
 def test_id_files(spark, docs, empty, texts):
     folder = work_dir(spark, "ids")
     id_files.write_id_files(docs, folder, tokenizing.tokenizer_path("word_bpe_49k.json"), end_id=2)
